@@ -3,8 +3,9 @@
 Every function takes ``(spark, data_dir)``; ``data_dir`` holds the input tables
 as ``<name>.parquet`` (``trade_landing``, ``curated_trades``, ``clearing_feed``,
 ``instruments``, ``job_nodes``, ``job_runs``). The archived landing lines are
-first replayed as JSON Lines files into a landing folder, which is what the
-ingest reads, exactly as it would read the order system's drops. Intermediate
+first replayed as JSON Lines files into a landing folder (one arrival folder
+per delivery), which is what the ingest reads, exactly as it would read the
+order system's drops. Intermediate
 layers go to a fresh folder under the session's checkpoint folder.
 
 Within one session the replayed landing folder and bronze are shared by the
@@ -83,7 +84,7 @@ class Workspace:
         """A lake whose bronze mirrors the landing folder."""
         if self._shared_lake is None:
             lake = batch.Lake(f"{self.root}/shared")
-            rows = batch.ingest(self.spark, self.landing_root(), lake)
+            rows = batch.ingest(self.spark, self.landing_root(), lake, arrival_folders=True)
             log.info("bronze rows: %d", rows)
             self._shared_lake = lake
         return self._shared_lake
@@ -126,14 +127,14 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
 def read_landing_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line with its eight trade fields as text and unparsable lines kept."""
     ws = _ws(spark, data_dir)
-    return landing.read_landing(spark, ws.landing_root()).select(*LANDING_OUTPUT)
+    return landing.read_landing(spark, ws.landing_root(), arrival_folders=True).select(*LANDING_OUTPUT)
 
 
 def ingest_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace bronze with the landing folder, stamping source file and one load time."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("ingest")
-    rows = batch.ingest(spark, ws.landing_root(), lake)
+    rows = batch.ingest(spark, ws.landing_root(), lake, arrival_folders=True)
     log.info("bronze rows: %d", rows)
     return batch.read_bronze(spark, lake).select(*BRONZE_OUTPUT)
 
@@ -162,7 +163,7 @@ def transform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and this batch's quarantine from a freshly ingested bronze; return silver."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("transform")
-    batch.ingest(spark, ws.landing_root(), lake)
+    batch.ingest(spark, ws.landing_root(), lake, arrival_folders=True)
     counts = batch.transform(spark, lake, BATCH_ID)
     log.info("silver rows: %d, quarantine rows: %d", counts["silver"], counts["quarantine"])
     return batch.read_silver(spark, lake).select(*SILVER_COLUMNS)
@@ -194,7 +195,7 @@ def load_gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write gold partitioned by trade date from a freshly built silver, and read it back."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("gold")
-    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID)
+    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
     return batch.read_gold_table(spark, lake)
 
 
@@ -202,7 +203,7 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch path, landing folder to gold, writing every layer."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("batch")
-    counts = batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID)
+    counts = batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
     log.info("layer counts: %s", counts)
     return batch.read_gold_table(spark, lake)
 
@@ -211,7 +212,7 @@ def gold_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored gold read in place for a date range; only those date directories are read."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("gold-range")
-    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID)
+    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
     return tables.read_gold(spark, lake.gold, *GOLD_RANGE).select(*GOLD_COLUMNS)
 
 
@@ -342,7 +343,14 @@ def daily_trade_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("daily")
     return daily_run(
-        spark, ws.landing_root(), lake, ws.curated(), ws.table("clearing_feed"), MERGE_TIME, BATCH_ID
+        spark,
+        ws.landing_root(),
+        lake,
+        ws.curated(),
+        ws.table("clearing_feed"),
+        MERGE_TIME,
+        BATCH_ID,
+        arrival_folders=True,
     )
 
 
@@ -370,7 +378,7 @@ def refresh_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load gold, then write the fact table and dimensions as one model snapshot; return the fact table."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("model")
-    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID)
+    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
     paths = batch.refresh_reporting_model(spark, lake, ws.table("instruments"), BATCH_ID)
     return spark.read.parquet(paths["fact_daily_trades"]).select(*GOLD_COLUMNS)
 

@@ -88,9 +88,15 @@ class Lake:
         return f"{self.root}/run_log"
 
 
-def ingest(spark: SparkSession, landing_root: str, lake: Lake, ingested_at: dt.datetime | None = None) -> int:
+def ingest(
+    spark: SparkSession,
+    landing_root: str,
+    lake: Lake,
+    ingested_at: dt.datetime | None = None,
+    arrival_folders: bool = False,
+) -> int:
     """Replace bronze with every line under the landing folder; returns the bronze row count."""
-    landed = with_lineage(read_landing(spark, landing_root), ingested_at)
+    landed = with_lineage(read_landing(spark, landing_root, arrival_folders=arrival_folders), ingested_at)
     return write_table(landed.select(*BRONZE_COLUMNS), lake.bronze)
 
 
@@ -133,10 +139,15 @@ def read_gold_table(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def run_batch(
-    spark: SparkSession, landing_root: str, lake: Lake, batch_id: str, ingested_at: dt.datetime | None = None
+    spark: SparkSession,
+    landing_root: str,
+    lake: Lake,
+    batch_id: str,
+    ingested_at: dt.datetime | None = None,
+    arrival_folders: bool = False,
 ) -> dict[str, int]:
     """Landing folder to gold: ingest, transform, load. Returns the row count of each layer."""
-    counts = {"bronze": ingest(spark, landing_root, lake, ingested_at)}
+    counts = {"bronze": ingest(spark, landing_root, lake, ingested_at, arrival_folders)}
     counts.update(transform(spark, lake, batch_id))
     counts["gold"] = load_gold(spark, lake)
     return counts

@@ -64,6 +64,7 @@ def daily_run(
     run_at: dt.datetime,
     batch_id: str,
     retries: int = 1,
+    arrival_folders: bool = False,
 ) -> DataFrame:
     """Run the day's five steps and return their run-log rows (also appended to ``lake.run_log``).
 
@@ -80,7 +81,7 @@ def daily_run(
         publish(spark.read.parquet(lake.staging), store, batch_id, run_at, initial=curated)
 
     actions = {
-        "ingest": lambda: ingest(spark, landing_root, lake, run_at),
+        "ingest": lambda: ingest(spark, landing_root, lake, run_at, arrival_folders),
         "transform": lambda: transform(spark, lake, batch_id),
         "load": load,
         "reconcile": lambda: reconcile_day(spark, lake, clearing, run_date),

@@ -8,7 +8,10 @@ file's arrival time, its modification time) from Spark's file metadata.
 
 ``land_lines`` does the reverse: it writes an archived table of landed lines
 back out as the files it describes, for replaying a landing history into a
-fresh folder (backfills, reprocessing, tests).
+fresh folder (backfills, reprocessing, tests). A replay puts each delivery of a
+file under an arrival folder ``at-<unix microseconds>/``, so a file name
+delivered more than once keeps every delivery and its exact arrival time;
+readers pass ``arrival_folders=True`` for such a folder.
 """
 
 from __future__ import annotations
@@ -45,48 +48,66 @@ def relative_source(file_path: Column, root: str) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-def _landing_columns(root: str) -> list[Column]:
+ARRIVAL_PREFIX = "at-"
+
+
+def _landing_columns(root: str, arrival_folders: bool) -> list[Column]:
     parsed = F.col(CORRUPT_COLUMN).isNull()
     fields = [F.when(parsed, F.col(name)).alias(name) for name in TRADE_FIELDS]
-    return fields + [
-        F.col(CORRUPT_COLUMN),
-        relative_source(F.col("_metadata.file_path"), root).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    ]
+    relative = relative_source(F.col("_metadata.file_path"), root)
+    modified = F.col("_metadata.file_modification_time")
+    if arrival_folders:
+        folder = F.substring_index(relative, "/", 1)
+        micros = F.regexp_extract(folder, f"^{ARRIVAL_PREFIX}([0-9]+)$", 1)
+        source = F.substring(relative, F.length(folder) + 2, 1 << 30)
+        landed = F.when(micros != "", F.timestamp_micros(micros.cast("bigint"))).otherwise(modified)
+    else:
+        source, landed = relative, modified
+    return fields + [F.col(CORRUPT_COLUMN), source.alias("source_file"), landed.alias("landed_at")]
 
 
 def _reader_options(glob: str | None) -> dict[str, str]:
+    # No explicit encoding: with one set, the reader decodes through a character
+    # stream and re-renders JSON numbers through a double, losing digits. The
+    # default UTF-8 byte path keeps each number's text exactly as written.
     options = {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT_COLUMN,
         "recursiveFileLookup": "true",
-        "encoding": "UTF-8",
     }
     if glob:
         options["pathGlobFilter"] = glob
     return options
 
 
-def read_landing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, root: str, glob: str | None = None, arrival_folders: bool = False
+) -> DataFrame:
     """Read every JSON Lines file under ``root`` with the fixed all-text schema.
 
     One row per line. The eight trade fields hold the JSON value's text (numbers
     exactly as written); a line that is not a JSON object has all eight NULL and
-    its text in ``corrupt_record``.
+    its text in ``corrupt_record``. ``source_file`` is the path under ``root``
+    and ``landed_at`` the file's modification time; with ``arrival_folders``
+    both come from the ``at-<micros>/<source_file>`` layout of a replay.
     """
     raw = spark.read.schema(LANDING_SCHEMA).options(**_reader_options(glob)).json(root)
-    return raw.select(*_landing_columns(root))
+    return raw.select(*_landing_columns(root, arrival_folders))
 
 
 def landing_stream(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, glob: str | None = None
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = None,
+    arrival_folders: bool = False,
 ) -> DataFrame:
     """Streaming read of newly landed files under ``root``, oldest first, same columns as ``read_landing``."""
     options = _reader_options(glob)
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     raw = spark.readStream.schema(LANDING_SCHEMA).options(**options).json(root)
-    return raw.select(*_landing_columns(root))
+    return raw.select(*_landing_columns(root, arrival_folders))
 
 
 def with_lineage(landed: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
@@ -105,8 +126,9 @@ _SAFE_SOURCE = re.compile(r"^(?!/)(?!.*(^|/)\.\.?(/|$)).+$")
 def land_lines(lines: DataFrame, root: str) -> None:
     """Write a table of (source_file, landed_at, line) as JSON Lines files under ``root``.
 
-    Each ``source_file`` becomes the file ``root/source_file`` holding its lines,
-    with its modification time set to ``landed_at``. Lines of one file are
+    Each delivery, a (source_file, landed_at) pair, becomes the file
+    ``root/at-<landed_at micros>/source_file`` holding its lines, with its
+    modification time set to ``landed_at``. Lines of one file are
     written by one task in a single streaming pass (nothing is collected), and a
     retried task rewrites its files from the start, so a lost executor leaves
     no partial file behind. ``root`` must be a filesystem path that every
@@ -128,20 +150,21 @@ def land_lines(lines: DataFrame, root: str) -> None:
             target = row["source_file"]
             if not _SAFE_SOURCE.match(target):
                 raise ValueError(f"source_file must be a relative path inside the landing root: {target!r}")
-            path = os.path.join(base, target)
+            micros = row["landed_micros"]
+            path = os.path.join(base, f"{ARRIVAL_PREFIX}{micros}", target)
             if path != current:
                 close()
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 current = path
                 handle = open(path, "w", encoding="utf-8", newline="\n")
-                stamp = row["landed_micros"] * 1000
+                stamp = micros * 1000
             handle.write(row["line"])
             handle.write("\n")
         close()
 
     (
         lines.select("source_file", F.unix_micros("landed_at").alias("landed_micros"), "line")
-        .repartition("source_file")
-        .sortWithinPartitions("source_file")
+        .repartition("source_file", "landed_micros")
+        .sortWithinPartitions("source_file", "landed_micros")
         .foreachPartition(write_files)
     )
