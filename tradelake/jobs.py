@@ -72,6 +72,10 @@ class Workspace:
     def new_lake(self, label: str) -> batch.Lake:
         return batch.Lake(session.scratch_folder(self.spark, label))
 
+    def lake_on_bronze(self, label: str) -> batch.Lake:
+        """A fresh lake whose layers are built from the shared bronze."""
+        return batch.Lake(session.scratch_folder(self.spark, label), bronze_path=self.lake().bronze)
+
     def landing_root(self) -> str:
         """The landing folder: the archived lines replayed as one JSON Lines file per source file."""
         if self._landing_root is None:
@@ -162,8 +166,7 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and this batch's quarantine from a freshly ingested bronze; return silver."""
     ws = _ws(spark, data_dir)
-    lake = ws.new_lake("transform")
-    batch.ingest(spark, ws.landing_root(), lake, arrival_folders=True)
+    lake = ws.lake_on_bronze("transform")
     counts = batch.transform(spark, lake, BATCH_ID)
     log.info("silver rows: %d, quarantine rows: %d", counts["silver"], counts["quarantine"])
     return batch.read_silver(spark, lake).select(*SILVER_COLUMNS)
@@ -192,10 +195,10 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write gold partitioned by trade date from a freshly built silver, and read it back."""
+    """Write silver, then gold partitioned by trade date, and read gold back."""
     ws = _ws(spark, data_dir)
-    lake = ws.new_lake("gold")
-    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
+    lake = ws.lake_on_bronze("gold")
+    batch.refine_and_load(spark, lake, BATCH_ID)
     return batch.read_gold_table(spark, lake)
 
 
@@ -211,8 +214,8 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored gold read in place for a date range; only those date directories are read."""
     ws = _ws(spark, data_dir)
-    lake = ws.new_lake("gold-range")
-    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
+    lake = ws.lake_on_bronze("gold-range")
+    batch.refine_and_load(spark, lake, BATCH_ID)
     return tables.read_gold(spark, lake.gold, *GOLD_RANGE).select(*GOLD_COLUMNS)
 
 
@@ -377,8 +380,8 @@ def dim_side(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load gold, then write the fact table and dimensions as one model snapshot; return the fact table."""
     ws = _ws(spark, data_dir)
-    lake = ws.new_lake("model")
-    batch.run_batch(spark, ws.landing_root(), lake, BATCH_ID, arrival_folders=True)
+    lake = ws.lake_on_bronze("model")
+    batch.refine_and_load(spark, lake, BATCH_ID)
     paths = batch.refresh_reporting_model(spark, lake, ws.table("instruments"), BATCH_ID)
     return spark.read.parquet(paths["fact_daily_trades"]).select(*GOLD_COLUMNS)
 

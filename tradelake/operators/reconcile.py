@@ -36,7 +36,7 @@ STATUSES = [
 INSTRUMENT_ATTRIBUTES = ["instrument_name", "sector", "currency"]
 
 # Instrument reference data is a dimension of listed symbols; above this many rows it is joined by shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _differs(a: Column, b: Column) -> Column:

@@ -42,14 +42,17 @@ class ContractViolation(ValueError):
 
 @dataclass(frozen=True)
 class Lake:
+    """Paths of the layers under ``root``; ``bronze_path`` points at a bronze table kept elsewhere."""
+
     root: str
+    bronze_path: str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "root", self.root.rstrip("/"))
 
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze"
+        return self.bronze_path or f"{self.root}/bronze"
 
     @property
     def silver(self) -> str:
@@ -148,7 +151,13 @@ def run_batch(
 ) -> dict[str, int]:
     """Landing folder to gold: ingest, transform, load. Returns the row count of each layer."""
     counts = {"bronze": ingest(spark, landing_root, lake, ingested_at, arrival_folders)}
-    counts.update(transform(spark, lake, batch_id))
+    counts.update(refine_and_load(spark, lake, batch_id))
+    return counts
+
+
+def refine_and_load(spark: SparkSession, lake: Lake, batch_id: str) -> dict[str, int]:
+    """Bronze to gold: transform, then load. Returns the silver, quarantine and gold row counts."""
+    counts = transform(spark, lake, batch_id)
     counts["gold"] = load_gold(spark, lake)
     return counts
 
