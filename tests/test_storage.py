@@ -78,3 +78,23 @@ def test_clustered_lookup_pushes_filters(spark, tmp_path):
     assert found.count() == expected.count() == 56
     plan = explained(found)
     assert "EqualTo(symbol,KVX)" in plan and "LessThan(executed_at" in plan
+
+
+def test_merge_into_bucketed_snapshot_shuffles_only_the_batch(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "curated"))
+    initial = spark.createDataFrame([staged_row(f"T{i}", 1) for i in range(50)], STAGED).withColumn(
+        "updated_at", F.lit(dt.datetime(2024, 1, 1))
+    )
+    first = batch.publish(spark.createDataFrame([staged_row("T1", 2)], STAGED), store, "b1", NOW, initial=initial)
+    assert first.count() == 50
+    current = store.read(store.current())
+    staged = spark.createDataFrame([staged_row("T2", 3), staged_row("N", 1)], STAGED)
+    from tradelake.operators.merge import merge_versioned
+
+    plan = explained(merge_versioned(current, staged, NOW), "simple")
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "Bucketed: true" in line]
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(scans) == 1 and len(exchanges) == 1
+    second = batch.publish(staged, store, "b2", NOW)
+    got = {r["trade_id"]: r["version"] for r in second.collect()}
+    assert len(got) == 51 and got["T1"] == 2 and got["T2"] == 3 and got["N"] == 1

@@ -168,6 +168,7 @@ def publish(
     batch_id: str,
     now: dt.datetime | str,
     initial: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Apply one staged batch to the current curated snapshot and make the result current.
 
@@ -176,26 +177,44 @@ def publish(
     snapshot and commits it; a batch already committed is not applied again.
     ``initial`` is the curated table to start from when the store is empty.
     """
-    spark = staged.sparkSession
-    done = store.find(batch_id)
-    if done is not None:
-        return spark.read.parquet(done.path)
+    if store.find(batch_id) is not None:
+        return store.read(store.find(batch_id))
     broken = violations(staged)
     if not broken.isEmpty():
         sample = [tuple(r) for r in broken.limit(5).collect()]
         raise ContractViolation(f"batch {batch_id} breaks curated constraints, e.g. {sample}")
+    return store.read(upsert_snapshot(store, staged, batch_id, now, initial, buckets))
+
+
+def upsert_snapshot(
+    store: SnapshotStore,
+    staged: DataFrame,
+    batch_id: str,
+    now: dt.datetime | str,
+    initial: DataFrame | None = None,
+    buckets: int | None = None,
+    key: str = "trade_id",
+):
+    """Merge ``staged`` into the current snapshot (or ``initial``), write it bucketed on ``key``, commit it.
+
+    Snapshots are bucketed on the key, so from the second batch on the merge
+    reads the stored table in place and shuffles only the staged rows; the
+    merged rows then already sit in their buckets and are written without
+    another shuffle. The bucket count is at least the session's shuffle
+    partitions: with fewer buckets Spark would shuffle the stored side too.
+    """
+    spark = staged.sparkSession
+    buckets = max(buckets or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
     current = store.current()
     if current is not None:
-        target = spark.read.parquet(current.path)
+        target = store.read(current)
     elif initial is not None:
         target = initial
     else:
         raise ValueError("no current curated snapshot and no initial table given")
+    aligned = current is not None and current.bucket_by == key and current.buckets == buckets
     merged = merge_versioned(target, staged, as_instant(now))
-    path = store.path_for(batch_id)
-    write_table(merged, path)
-    store.commit(batch_id, path)
-    return spark.read.parquet(path)
+    return store.write_and_commit(merged, batch_id, key, buckets, aligned)
 
 
 def merge_staging(
