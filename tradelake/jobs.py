@@ -357,6 +357,17 @@ def daily_trade_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lot_size_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trades whose quantity is not a whole number of lots of the listed instrument."""
+    ws = _ws(spark, data_dir)
+    return reconcile.lot_size_exceptions(ws.silver(), ws.table("instruments"))
+
+
+def clearing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the trade date each clearing member reports its records."""
+    return reconcile.clearing_lag(_ws(spark, data_dir).table("clearing_feed"))
+
+
 # Reporting model.
 
 
@@ -400,6 +411,11 @@ def time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.time_measures(_ws(spark, data_dir).gold())
 
 
+def desk_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bought, sold and net quantity and net notional per day, desk and symbol."""
+    return reporting.net_positions(_ws(spark, data_dir).silver())
+
+
 def notional_quantiles_by_desk(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.notional_quantiles(_ws(spark, data_dir).silver())
 

@@ -51,12 +51,39 @@ def enrich(trades: DataFrame, instruments: DataFrame, on: str = "symbol", broadc
     under ``broadcast_limit``, so a growing reference table falls back to a
     shuffle join instead of exhausting executor memory.
     """
-    dim = instruments.select(on, *INSTRUMENT_ATTRIBUTES)
-    stats = dim.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(on).alias("k"), F.count(on).alias("nn")).first()
+    return trades.join(dimension(instruments, on, INSTRUMENT_ATTRIBUTES, broadcast_limit), on, "left")
+
+
+def dimension(
+    reference: DataFrame, key: str, attributes: list[str], broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """A reference table narrowed to key and attributes, checked unique and non-null on the key.
+
+    Marked for broadcast only when its row count is at most ``broadcast_limit``.
+    """
+    dim = reference.select(key, *attributes)
+    stats = dim.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k"), F.count(key).alias("nn")).first()
     if stats["k"] != stats["nn"] or stats["nn"] != stats["n"]:
-        raise ValueError(f"instrument reference must be unique and non-null on {on!r}")
-    side = F.broadcast(dim) if stats["n"] <= broadcast_limit else dim
-    return trades.join(side, on, "left")
+        raise ValueError(f"reference table must be unique and non-null on {key!r}")
+    return F.broadcast(dim) if stats["n"] <= broadcast_limit else dim
+
+
+def lot_size_exceptions(silver: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Trades of listed symbols whose quantity is not a whole multiple of the instrument's lot size."""
+    lots = dimension(instruments, "symbol", ["lot_size"])
+    return (
+        silver.join(lots, "symbol")
+        .where((F.col("lot_size") > 0) & (F.col("quantity") % F.col("lot_size") != 0))
+        .select("trade_id", utc_date("executed_at").alias("trade_date"), "symbol", "desk", "quantity", "lot_size")
+    )
+
+
+def clearing_lag(clearing: DataFrame) -> DataFrame:
+    """Per clearing member and whole days from trade date to clearing (UTC): records and distinct trades."""
+    lag = F.datediff(utc_date("cleared_at"), F.col("trade_date")).alias("lag_days")
+    return clearing.groupBy("clearing_member", lag).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("trade_id").alias("trades")
+    )
 
 
 def unmatched_symbols(silver: DataFrame, instruments: DataFrame) -> DataFrame:

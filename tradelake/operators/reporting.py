@@ -248,3 +248,16 @@ def sector_daily_notional(enriched: DataFrame) -> DataFrame:
 
 def gold_between(gold: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     return gold.where(F.col("trade_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+
+
+def net_positions(silver: DataFrame) -> DataFrame:
+    """Per UTC trade date, desk and symbol: bought, sold and net quantity, and net notional (buys minus sells)."""
+    buy = F.col("side") == "BUY"
+    qty = T.DecimalType(28, 4)
+    return silver.groupBy(utc_date("executed_at").alias("trade_date"), "desk", "symbol").agg(
+        F.coalesce(F.sum(F.when(buy, F.col("quantity"))), F.lit(0).cast(qty)).alias("bought_quantity"),
+        F.coalesce(F.sum(F.when(~buy, F.col("quantity"))), F.lit(0).cast(qty)).alias("sold_quantity"),
+        F.sum(F.when(buy, F.col("quantity")).otherwise(-F.col("quantity"))).alias("net_quantity"),
+        F.sum(F.when(buy, F.col("notional")).otherwise(-F.col("notional"))).alias("net_notional"),
+        F.count(F.lit(1)).alias("trade_count"),
+    )

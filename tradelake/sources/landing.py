@@ -137,14 +137,16 @@ def land_lines(lines: DataFrame, root: str) -> None:
     base = _root_path(root)
 
     def write_files(rows):
-        current = None
-        handle = None
-        stamp = None
+        from pyspark import TaskContext
+
+        attempt = TaskContext.get().taskAttemptId()
+        state = {"path": None, "temp": None, "handle": None, "stamp": None}
 
         def close():
-            if handle is not None:
-                handle.close()
-                os.utime(current, ns=(stamp, stamp))
+            if state["handle"] is not None:
+                state["handle"].close()
+                os.utime(state["temp"], ns=(state["stamp"], state["stamp"]))
+                os.replace(state["temp"], state["path"])
 
         for row in rows:
             target = row["source_file"]
@@ -152,14 +154,17 @@ def land_lines(lines: DataFrame, root: str) -> None:
                 raise ValueError(f"source_file must be a relative path inside the landing root: {target!r}")
             micros = row["landed_micros"]
             path = os.path.join(base, f"{ARRIVAL_PREFIX}{micros}", target)
-            if path != current:
+            if path != state["path"]:
                 close()
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                current = path
-                handle = open(path, "w", encoding="utf-8", newline="\n")
-                stamp = micros * 1000
-            handle.write(row["line"])
-            handle.write("\n")
+                folder, name = os.path.split(path)
+                os.makedirs(folder, exist_ok=True)
+                # A hidden per-attempt file, renamed into place when complete: readers never
+                # see a partial file, and two attempts of one task never write the same file.
+                temp = os.path.join(folder, f".{name}.{attempt}.tmp")
+                state.update(path=path, temp=temp, stamp=micros * 1000)
+                state["handle"] = open(temp, "w", encoding="utf-8", newline="\n")
+            state["handle"].write(row["line"])
+            state["handle"].write("\n")
         close()
 
     (

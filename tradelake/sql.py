@@ -408,6 +408,26 @@ JOB_RUN_STATS = (
     "FROM job_runs GROUP BY lower(job_name)"
 )
 
+DESK_NET_POSITION = (
+    f"WITH {SILVER_CTE} SELECT CAST(executed_at AS DATE) AS trade_date, desk, symbol, "
+    "CAST(coalesce(sum(CASE WHEN side = 'BUY' THEN quantity END), 0) AS DECIMAL(28,4)) AS bought_quantity, "
+    "CAST(coalesce(sum(CASE WHEN side <> 'BUY' THEN quantity END), 0) AS DECIMAL(28,4)) AS sold_quantity, "
+    "CAST(sum(CASE WHEN side = 'BUY' THEN quantity ELSE -quantity END) AS DECIMAL(28,4)) AS net_quantity, "
+    "CAST(sum(CASE WHEN side = 'BUY' THEN notional ELSE -notional END) AS DECIMAL(38,10)) AS net_notional, "
+    "count(*) AS trade_count FROM silver GROUP BY ALL"
+)
+
+LOT_SIZE_EXCEPTIONS = (
+    f"WITH {SILVER_CTE} SELECT s.trade_id, CAST(s.executed_at AS DATE) AS trade_date, s.symbol, s.desk, s.quantity, "
+    "i.lot_size FROM silver s JOIN instruments i ON i.symbol = s.symbol "
+    "WHERE i.lot_size > 0 AND s.quantity % i.lot_size <> 0"
+)
+
+CLEARING_LAG = (
+    "SELECT clearing_member, CAST(date_diff('day', trade_date, CAST(cleared_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) "
+    "AS lag_days, count(*) AS records, count(DISTINCT trade_id) AS trades FROM clearing_feed GROUP BY ALL"
+)
+
 # Query name -> reference SQL, for the jobs whose result this SQL states.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_trades": NORMALIZE_TRADES,
@@ -456,4 +476,7 @@ REFERENCE_SQL: dict[str, str] = {
     "run_history": RUN_HISTORY,
     "latest_run_per_job": LATEST_RUN_PER_JOB,
     "job_run_stats": JOB_RUN_STATS,
+    "desk_net_position": DESK_NET_POSITION,
+    "lot_size_exceptions": LOT_SIZE_EXCEPTIONS,
+    "clearing_lag": CLEARING_LAG,
 }
