@@ -88,7 +88,7 @@ def clearing_lag(clearing: DataFrame) -> DataFrame:
 
 def unmatched_symbols(silver: DataFrame, instruments: DataFrame) -> DataFrame:
     """Non-null traded symbols with no exact instrument row: trade count and first and last trade date."""
-    listed = instruments.select("symbol")
+    listed = dimension(instruments, "symbol", [])
     return (
         silver.where(F.col("symbol").isNotNull())
         .join(listed, "symbol", "left_anti")
