@@ -98,3 +98,15 @@ def test_merge_into_bucketed_snapshot_shuffles_only_the_batch(spark, tmp_path):
     second = batch.publish(staged, store, "b2", NOW)
     got = {r["trade_id"]: r["version"] for r in second.collect()}
     assert len(got) == 51 and got["T1"] == 2 and got["T2"] == 3 and got["N"] == 1
+
+
+def test_named_tables_and_target_key_uniqueness(spark, tmp_path):
+    from tradelake.operators.refine import violations
+
+    rows = spark.createDataFrame([staged_row("A", 1), staged_row("A", 2), staged_row("B", 1)], STAGED)
+    name = "named_" + tmp_path.name.replace("-", "_")
+    spark.sql(f"CREATE TABLE {name} ({', '.join(f.name + ' ' + f.dataType.simpleString() for f in rows.schema.fields)}) USING parquet LOCATION '{tmp_path / 't'}'")
+    assert tables.write_named_table(rows, name) == 3
+    assert tables.read_table(spark, name).count() == 3
+    assert violations(rows).count() == 0
+    assert [tuple(r) for r in violations(rows, unique_key=True).collect()] == [("A", "trade_id", "duplicate_key")]

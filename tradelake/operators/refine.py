@@ -135,13 +135,15 @@ def violations(
     not_null: Sequence[str] = CURATED_NOT_NULL,
     max_length: Mapping[str, int] = CURATED_MAX_LENGTH,
     key: str = "trade_id",
+    unique_key: bool = False,
 ) -> DataFrame:
     """(key, column, rule) for each constraint a staged row breaks.
 
     Rules: ``not_null`` for the required columns, ``too_long`` for texts longer
-    than their maximum in characters. Empty means the batch may be published.
-    Only violating rows are deduplicated, so the shuffle is as small as the
-    problem.
+    than their maximum in characters, and with ``unique_key`` (for a target
+    table; a staged batch has no key) ``duplicate_key`` for a key held by
+    several rows. Empty means the batch may be published. Only violating rows
+    are deduplicated, so the shuffle is as small as the problem.
     """
     checks = [
         F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column"), F.lit("not_null").alias("rule")))
@@ -151,9 +153,19 @@ def violations(
         for c, n in max_length.items()
     ]
     broken = F.array_compact(F.array(*checks))
-    return (
+    found = (
         staged.where(F.size(broken) > 0)
         .select(F.col(key), F.explode(broken).alias("v"))
         .select(key, "v.column", "v.rule")
         .dropDuplicates()
     )
+    if not unique_key:
+        return found
+    repeated = (
+        staged.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select(key, F.lit(key).alias("column"), F.lit("duplicate_key").alias("rule"))
+    )
+    return found.unionByName(repeated)

@@ -9,6 +9,7 @@ from tradelake.sources.tables import (
     read_table,
     write_clustered,
     write_jdbc,
+    write_named_table,
     write_partitioned,
     write_table,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "with_lineage",
     "write_clustered",
     "write_jdbc",
+    "write_named_table",
     "write_partitioned",
     "write_table",
 ]

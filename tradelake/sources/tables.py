@@ -35,6 +35,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def write_named_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
+    """Replace (or append to) a table of the session catalog by name; returns the rows written."""
+    counted = Observation()
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).saveAsTable(name)
+    return int(counted.get["rows"])
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
