@@ -357,6 +357,12 @@ def daily_trade_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def breaks_by_clearing_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation outcomes of the clearing records, per clearing member."""
+    ws = _ws(spark, data_dir)
+    return reconcile.breaks_by_member(ws.reconciled(), ws.table("clearing_feed"))
+
+
 def lot_size_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trades whose quantity is not a whole number of lots of the listed instrument."""
     ws = _ws(spark, data_dir)

@@ -195,3 +195,18 @@ def desk_summary(reconciled: DataFrame) -> DataFrame:
 def break_counts(reconciled: DataFrame) -> DataFrame:
     """(trade_date, status, trades) for monitoring."""
     return reconciled.groupBy("trade_date", "status").agg(F.count(F.lit(1)).alias("trades"))
+
+
+def breaks_by_member(reconciled: DataFrame, clearing: DataFrame, key: str = "trade_id") -> DataFrame:
+    """Per clearing member and reconciliation status: feed records and distinct trades.
+
+    Each feed record (NULL trade ids ignored) takes the status of its trade id,
+    so duplicated or mismatched records show which member reported them.
+    """
+    status = reconciled.select(key, "status")
+    records = clearing.where(F.col(key).isNotNull()).select(key, "clearing_member")
+    return (
+        records.join(status, key)
+        .groupBy("clearing_member", "status")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct(key).alias("trades"))
+    )

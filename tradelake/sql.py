@@ -428,6 +428,12 @@ CLEARING_LAG = (
     "AS lag_days, count(*) AS records, count(DISTINCT trade_id) AS trades FROM clearing_feed GROUP BY ALL"
 )
 
+BREAKS_BY_CLEARING_MEMBER = (
+    f"WITH {RECONCILED_CTE} SELECT f.clearing_member, r.status, count(*) AS records, "
+    "count(DISTINCT f.trade_id) AS trades FROM clearing_feed f JOIN reconciled r ON r.trade_id = f.trade_id "
+    "GROUP BY ALL"
+)
+
 # Query name -> reference SQL, for the jobs whose result this SQL states.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_trades": NORMALIZE_TRADES,
@@ -479,4 +485,5 @@ REFERENCE_SQL: dict[str, str] = {
     "desk_net_position": DESK_NET_POSITION,
     "lot_size_exceptions": LOT_SIZE_EXCEPTIONS,
     "clearing_lag": CLEARING_LAG,
+    "breaks_by_clearing_member": BREAKS_BY_CLEARING_MEMBER,
 }
