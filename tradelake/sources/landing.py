@@ -50,6 +50,9 @@ def relative_source(file_path: Column, root: str) -> Column:
 
 ARRIVAL_PREFIX = "at-"
 
+# Layout written by Spark itself (remote filesystems): arrival=<micros>/source=<escaped name>/part-*.
+_WRITER_LAYOUT = r"/arrival=([0-9]+)/source=([^/]+)/[^/]+$"
+
 
 def _landing_columns(root: str, arrival_folders: bool) -> list[Column]:
     parsed = F.col(CORRUPT_COLUMN).isNull()
@@ -59,8 +62,20 @@ def _landing_columns(root: str, arrival_folders: bool) -> list[Column]:
     if arrival_folders:
         folder = F.substring_index(relative, "/", 1)
         micros = F.regexp_extract(folder, f"^{ARRIVAL_PREFIX}([0-9]+)$", 1)
-        source = F.substring(relative, F.length(folder) + 2, 1 << 30)
-        landed = F.when(micros != "", F.timestamp_micros(micros.cast("bigint"))).otherwise(modified)
+        raw = F.col("_metadata.file_path")
+        written_micros = F.regexp_extract(raw, _WRITER_LAYOUT, 1)
+        # The file URI escapes the partition value's own escapes once more, so decode twice.
+        written_source = F.url_decode(F.url_decode(F.regexp_extract(raw, _WRITER_LAYOUT, 2)))
+        source = (
+            F.when(micros != "", F.substring(relative, F.length(folder) + 2, 1 << 30))
+            .when(written_micros != "", written_source)
+            .otherwise(relative)
+        )
+        landed = (
+            F.when(micros != "", F.timestamp_micros(micros.cast("bigint")))
+            .when(written_micros != "", F.timestamp_micros(written_micros.cast("bigint")))
+            .otherwise(modified)
+        )
     else:
         source, landed = relative, modified
     return fields + [F.col(CORRUPT_COLUMN), source.alias("source_file"), landed.alias("landed_at")]
@@ -123,7 +138,7 @@ def with_lineage(landed: DataFrame, ingested_at: dt.datetime | None = None) -> D
 _SAFE_SOURCE = re.compile(r"^(?!/)(?!.*(^|/)\.\.?(/|$)).+$")
 
 
-def land_lines(lines: DataFrame, root: str) -> None:
+def land_lines(lines: DataFrame, root: str, layout: str | None = None) -> None:
     """Write a table of (source_file, landed_at, line) as JSON Lines files under ``root``.
 
     Each delivery, a (source_file, landed_at) pair, becomes the file
