@@ -1,6 +1,7 @@
 import contextlib
 import io
 import os
+import tempfile
 import time
 
 import pytest
@@ -19,6 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tradelake-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

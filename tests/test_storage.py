@@ -107,6 +107,8 @@ def test_named_tables_and_target_key_uniqueness(spark, tmp_path):
     name = "named_" + tmp_path.name.replace("-", "_")
     spark.sql(f"CREATE TABLE {name} ({', '.join(f.name + ' ' + f.dataType.simpleString() for f in rows.schema.fields)}) USING parquet LOCATION '{tmp_path / 't'}'")
     assert tables.write_named_table(rows, name) == 3
+    assert tables.write_named_table(rows, name) == 3
     assert tables.read_table(spark, name).count() == 3
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3
     assert violations(rows).count() == 0
     assert [tuple(r) for r in violations(rows, unique_key=True).collect()] == [("A", "trade_id", "duplicate_key")]

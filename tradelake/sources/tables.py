@@ -36,9 +36,19 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def write_named_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
-    """Replace (or append to) a table of the session catalog by name; returns the rows written."""
+    """Replace (or append to) a table of the session catalog by name; returns the rows written.
+
+    An existing table keeps its definition and location (its rows are replaced
+    through ``insertInto``); a missing one is created from the DataFrame.
+    """
     counted = Observation()
-    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).saveAsTable(name)
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        columns = spark.table(name).columns
+        observed = df.select(*columns).observe(counted, F.count(F.lit(1)).alias("rows"))
+        observed.write.insertInto(name, overwrite=(mode == "overwrite"))
+    else:
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).saveAsTable(name)
     return int(counted.get["rows"])
 
 
