@@ -69,10 +69,11 @@ def daily_summary(curated: DataFrame, day: dt.date | str) -> DataFrame:
             F.count(F.lit(1)).alias("trade_count"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("notional").alias("total_notional"),
-            F.avg("price").alias("_avg"),
+            # One half-up rounding of the exact mean (the quotient carries 16 places), not avg's 10 then 6.
+            F.round(F.sum("price") / F.count(F.lit(1)).cast(T.DecimalType(20, 0)), 6)
+            .cast(T.DecimalType(22, 6))
+            .alias("avg_price"),
         )
-        .withColumn("avg_price", F.col("_avg").cast(T.DecimalType(22, 6)))
-        .drop("_avg")
     )
     return by_notional(summary)
 
