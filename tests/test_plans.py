@@ -45,3 +45,25 @@ def test_steps_retry_transient_errors_but_not_refusals():
         raise OSError("disk gone")
 
     assert daily._run_step(broken, retries=2)[:2] == ("Failed", 3)
+
+
+def test_command_line_batch_and_stream(spark, tmp_path, capsys):
+    import json
+
+    from conftest import write_lines
+    from tradelake.__main__ import main
+
+    # made-up landed lines for the test
+    lines = [
+        '{"trade_id": "A", "version": 1, "symbol": "S", "side": "BUY", "quantity": 1, "price": 2, '
+        '"executed_at": "2026-07-01T10:00:00Z", "desk": "EQ"}',
+        '{"trade_id": "B", "version": 1, "side": "HOLD"}',
+    ]
+    landing = str(tmp_path / "landing")
+    write_lines(landing, "landing/trades/2026-07-01/a.jsonl", lines, 1782900000)
+    assert main(["batch", "--landing", landing, "--lake", str(tmp_path / "lake"), "--batch-id", "b1"]) == 0
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert summary["rows"] == {"bronze": 2, "silver": 1, "quarantine": 1, "gold": 1}
+    out = str(tmp_path / "stream")
+    main(["stream", "ingest", "--landing", landing, "--out", out, "--checkpoint", str(tmp_path / "ck")])
+    assert spark.read.parquet(f"{out}/bronze").count() == 2
