@@ -5,8 +5,8 @@ as ``<name>.parquet`` (``trade_landing``, ``curated_trades``, ``clearing_feed``,
 ``instruments``, ``job_nodes``, ``job_runs``). The archived landing lines are
 first replayed as JSON Lines files into a landing folder (one arrival folder
 per delivery), which is what the ingest reads, exactly as it would read the
-order system's drops. Intermediate
-layers go to a fresh folder under the session's checkpoint folder.
+order system's drops. Intermediate layers go to a fresh folder under the
+session's checkpoint folder.
 
 Within one session the replayed landing folder and bronze are shared by the
 jobs that only read them; jobs whose point is to write layers (ingest,
@@ -31,7 +31,8 @@ from tradelake.sources.snapshots import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-# Business parameters of the daily jobs.
+# Run parameters: the merge clock, the reporting date and range, the lookup, the failed-job
+# seeds (names ending in "000") and the batch id the writes are filed under.
 MERGE_TIME = dt.datetime(2026, 8, 15, tzinfo=dt.timezone.utc)
 SUMMARY_DATE = dt.date(2026, 7, 1)
 GOLD_RANGE = (dt.date(2026, 7, 1), dt.date(2026, 7, 15))
