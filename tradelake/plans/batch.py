@@ -177,8 +177,9 @@ def publish(
     snapshot and commits it; a batch already committed is not applied again.
     ``initial`` is the curated table to start from when the store is empty.
     """
-    if store.find(batch_id) is not None:
-        return store.read(store.find(batch_id))
+    done = store.find(batch_id)
+    if done is not None:
+        return store.read(done)
     broken = violations(staged)
     if not broken.isEmpty():
         sample = [tuple(r) for r in broken.limit(5).collect()]
@@ -275,9 +276,15 @@ def refresh_gold_dates(spark: SparkSession, gold_path: str, before: DataFrame, a
     dates = sorted(r["trade_date"] for r in touched.collect())
     if not dates:
         return []
-    wanted = spark.createDataFrame([(d,) for d in dates], "trade_date date")
-    fresh = daily_rollup(after).join(F.broadcast(wanted), "trade_date", "left_semi")
-    present = {r["trade_date"] for r in fresh.select("trade_date").distinct().collect()}
+    wanted = F.broadcast(spark.createDataFrame([(d,) for d in dates], "trade_date date"))
+    present = {
+        r["trade_date"]
+        for r in after.select(F.to_date("executed_at").alias("trade_date"))
+        .join(wanted, "trade_date", "left_semi")
+        .distinct()
+        .collect()
+    }
+    fresh = daily_rollup(after).join(wanted, "trade_date", "left_semi")
     if present:
         (
             fresh.hint("rebalance", "trade_date")
