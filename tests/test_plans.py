@@ -15,7 +15,7 @@ LAZY_JOBS = [
     "notional_quantiles_by_desk", "landing_file_manifest", "late_landings", "amendment_audit",
     "version_tie_report", "approx_distinct_trades_by_landing_day", "validate_job_definitions",
     "duplicate_job_names", "run_history", "latest_run_per_job", "job_run_stats", "desk_net_position",
-    "lot_size_exceptions", "clearing_lag", "layer_counts", "breaks_by_clearing_member",
+    "lot_size_exceptions", "clearing_lag", "layer_counts", "breaks_by_clearing_member", "quarantine_rate_by_landing_day",
 ]
 
 

@@ -440,6 +440,11 @@ def repeated_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.repeated_lines(_ws(spark, data_dir).table("trade_landing"))
 
 
+def quarantine_rate_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, valid and quarantined lines and the quarantined share per landing day."""
+    return monitoring.quarantine_rate(_ws(spark, data_dir).typed())
+
+
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_landings(_ws(spark, data_dir).valid_rows())
 

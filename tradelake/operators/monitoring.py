@@ -132,6 +132,17 @@ def quarantine_reason_counts(quarantined: DataFrame, reasons: str = "reasons") -
     )
 
 
+def quarantine_rate(typed: DataFrame) -> DataFrame:
+    """Per UTC landing date: lines, valid and quarantined lines, and the quarantined share of lines."""
+    ok = all_rules_pass()
+    daily = typed.groupBy(utc_date("landed_at").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(ok).alias("valid_lines"),
+        F.count_if(~ok).alias("quarantined_lines"),
+    )
+    return daily.withColumn("quarantined_share", F.col("quarantined_lines") / F.col("lines"))
+
+
 def approx_trades_by_landing_day(landed: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per UTC landing date: exact line count and a HyperLogLog++ estimate of distinct trade id texts."""
     return landed.groupBy(utc_date("landed_at").alias("landing_date")).agg(

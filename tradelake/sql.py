@@ -434,6 +434,12 @@ BREAKS_BY_CLEARING_MEMBER = (
     "GROUP BY ALL"
 )
 
+QUARANTINE_RATE_BY_LANDING_DAY = (
+    f"WITH {TYPED_CTE} SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS lines, "
+    f"count_if({_VALID_PREDICATE}) AS valid_lines, count_if(NOT ({_VALID_PREDICATE})) AS quarantined_lines, "
+    f"count_if(NOT ({_VALID_PREDICATE})) / count(*) AS quarantined_share FROM typed GROUP BY 1"
+)
+
 # Query name -> reference SQL, for the jobs whose result this SQL states.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_trades": NORMALIZE_TRADES,
@@ -486,4 +492,5 @@ REFERENCE_SQL: dict[str, str] = {
     "lot_size_exceptions": LOT_SIZE_EXCEPTIONS,
     "clearing_lag": CLEARING_LAG,
     "breaks_by_clearing_member": BREAKS_BY_CLEARING_MEMBER,
+    "quarantine_rate_by_landing_day": QUARANTINE_RATE_BY_LANDING_DAY,
 }
