@@ -145,22 +145,27 @@ def ingest_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landed rows: whole-number version, decimals rounded half up, UTC execution time, upper-cased side."""
     return _ws(spark, data_dir).typed().select(*TYPED_OUTPUT)
 
 
 def valid_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows that pass the trade rules; nothing deduplicated."""
     return _ws(spark, data_dir).valid_rows().select(*TYPED_OUTPUT)
 
 
 def quarantine_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows that break a trade rule, with the rules each breaks."""
     return _ws(spark, data_dir).rejected_rows().select(*TYPED_OUTPUT, "reasons")
 
 
 def trade_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows with their exact notional, quantity times price."""
     return refine.with_notional(_ws(spark, data_dir).valid_rows()).select(*TYPED_OUTPUT, "notional")
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid row per trade: highest version, ties broken by the fixed order."""
     return refine.latest(_ws(spark, data_dir).valid_rows()).select(*TYPED_OUTPUT)
 
 
@@ -184,6 +189,7 @@ def quarantine_batch_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per landing date and failed rule."""
     return monitoring.quarantine_reason_counts(_ws(spark, data_dir).rejected_rows())
 
 
@@ -239,10 +245,12 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver narrowed to the nine curated columns and their stored types."""
     return _ws(spark, data_dir).staged()
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows that break the curated table's not-null and length rules."""
     return refine.violations(_ws(spark, data_dir).staged())
 
 
@@ -255,21 +263,25 @@ def merge_staging_into_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trades that would replace curated rows (strictly higher version)."""
     ws = _ws(spark, data_dir)
     return merge.updates(ws.curated(), ws.staged())
 
 
 def merge_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trades whose key is new to the curated table."""
     ws = _ws(spark, data_dir)
     return merge.inserts(ws.curated(), ws.staged())
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys the merge inserts, updates, ignores or leaves untouched."""
     ws = _ws(spark, data_dir)
     return merge.outcome_counts(ws.curated(), ws.staged())
 
 
 def curated_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before and after values of the keys the merge inserts or replaces."""
     ws = _ws(spark, data_dir)
     return merge.change_feed(ws.curated(), ws.staged())
 
@@ -282,10 +294,12 @@ def publish_curated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trades executed on the reporting date (UTC)."""
     return reporting.on_date(_ws(spark, data_dir).curated(), SUMMARY_DATE)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trades of the reporting date by symbol, desk and side, largest notional first."""
     return reporting.daily_summary(_ws(spark, data_dir).curated(), SUMMARY_DATE)
 
 
@@ -302,6 +316,7 @@ def symbol_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trades with instrument name, sector and currency; unlisted symbols kept."""
     ws = _ws(spark, data_dir)
     return reconcile.enrich(ws.silver(), ws.table("instruments")).select(
         *SILVER_COLUMNS, *reconcile.INSTRUMENT_ATTRIBUTES
@@ -309,11 +324,13 @@ def enrich_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded symbols with no instrument reference row, for reference-data follow-up."""
     ws = _ws(spark, data_dir)
     return reconcile.unmatched_symbols(ws.silver(), ws.table("instruments"))
 
 
 def sector_daily_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trade count and notional per instrument sector, split by side."""
     ws = _ws(spark, data_dir)
     return reporting.sector_daily_notional(reconcile.enrich(ws.silver(), ws.table("instruments")))
 
@@ -326,6 +343,7 @@ def eod_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_curated_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored curated table reconciled against the clearing feed."""
     ws = _ws(spark, data_dir)
     return reconcile.reconcile(ws.curated(), ws.table("clearing_feed"))
 
@@ -339,6 +357,7 @@ def eod_desk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation_break_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation outcomes per trade date and status."""
     return reconcile.break_counts(_ws(spark, data_dir).reconciled())
 
 
@@ -379,19 +398,23 @@ def clearing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension covering every day from the first to the last gold date."""
     return reporting.dim_calendar(_ws(spark, data_dir).gold())
 
 
 def dim_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbol dimension of the reporting model with instrument attributes."""
     ws = _ws(spark, data_dir)
     return reporting.dim_symbol(ws.gold(), ws.table("instruments"))
 
 
 def dim_desk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Desk dimension with each desk's first and last trade date."""
     return reporting.dim_desk(_ws(spark, data_dir).gold())
 
 
 def dim_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side dimension of the reporting model."""
     return reporting.dim_side(_ws(spark, data_dir).gold())
 
 
@@ -405,16 +428,19 @@ def refresh_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold measures by symbol and side: total notional, trade count, mean price."""
     return reporting.measures(_ws(spark, data_dir).gold(), ["symbol", "side"])
 
 
 def sliced_measures_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold measures for every grouping of symbol, side and desk, with subtotals."""
     return reporting.measures_cube(_ws(spark, data_dir).gold()).select(
         "symbol", "side", "desk", "grouping_level", "total_notional", "trade_count", "avg_price"
     )
 
 
 def time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month- and year-to-date notional per symbol and the change from its previous date."""
     return reporting.time_measures(_ws(spark, data_dir).gold())
 
 
@@ -424,6 +450,7 @@ def desk_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notional_quantiles_by_desk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and tail notional per trade date and desk."""
     return reporting.notional_quantiles(_ws(spark, data_dir).silver())
 
 
@@ -431,12 +458,14 @@ def notional_quantiles_by_desk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines split into corrupt, valid and quarantined, and distinct trades."""
     ws = _ws(spark, data_dir)
     typed = refine.normalize(ws.bronze(), keep=("source_file", "landed_at", CORRUPT_COLUMN))
     return monitoring.landing_manifest(typed)
 
 
 def repeated_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines delivered more than once, within a file or by redelivery."""
     return monitoring.repeated_lines(_ws(spark, data_dir).table("trade_landing"))
 
 
@@ -446,18 +475,22 @@ def quarantine_rate_by_landing_day(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after execution valid rows land."""
     return monitoring.late_landings(_ws(spark, data_dir).valid_rows())
 
 
 def amendment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and latest valid version of each amended trade and how its price moved."""
     return monitoring.amendment_audit(_ws(spark, data_dir).valid_rows())
 
 
 def version_tie_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose highest valid version arrives as several different rows."""
     return monitoring.version_ties(_ws(spark, data_dir).valid_rows())
 
 
 def approx_distinct_trades_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and an estimate of distinct trades per landing day."""
     return monitoring.approx_trades_by_landing_day(_ws(spark, data_dir).bronze())
 
 
@@ -465,10 +498,12 @@ def approx_distinct_trades_by_landing_day(spark: SparkSession, data_dir: str) ->
 
 
 def validate_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job definitions with missing commands or dependencies on undefined jobs."""
     return graph.dependency_errors(_ws(spark, data_dir).table("job_nodes"))
 
 
 def duplicate_job_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job names defined more than once ignoring case, and whether they conflict."""
     return graph.duplicate_names(_ws(spark, data_dir).table("job_nodes"))
 
 
@@ -495,17 +530,21 @@ def upstream_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job run, newest first, never-started runs last."""
     return runs.run_history(_ws(spark, data_dir).table("job_runs"))
 
 
 def latest_run_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's most recent run and its status."""
     return runs.latest_runs(_ws(spark, data_dir).table("job_runs"))
 
 
 def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: runs by outcome, blocked runs, mean duration and last success."""
     return runs.run_stats(_ws(spark, data_dir).table("job_runs"))
 
 
 def failed_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each job whose latest run failed, the defined jobs it blocks downstream."""
     ws = _ws(spark, data_dir)
     return runs.failed_run_impact(ws.table("job_runs"), ws.table("job_nodes"))
