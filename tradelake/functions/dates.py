@@ -15,6 +15,7 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date or an ISO text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 

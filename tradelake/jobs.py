@@ -60,6 +60,7 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Workspace:
+        """The workspace of ``data_dir`` in this session, created on first use."""
         key = (id(spark), os.path.abspath(data_dir))
         if key not in cls._open:
             cls._open[key] = cls(spark, data_dir)

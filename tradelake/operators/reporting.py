@@ -144,6 +144,7 @@ def dim_desk(gold: DataFrame) -> DataFrame:
 
 
 def dim_side(gold: DataFrame) -> DataFrame:
+    """Distinct gold sides."""
     return gold.select("side").distinct()
 
 
@@ -248,6 +249,7 @@ def sector_daily_notional(enriched: DataFrame) -> DataFrame:
 
 
 def gold_between(gold: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Gold rows with ``start <= trade_date <= end``."""
     return gold.where(F.col("trade_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 

@@ -104,6 +104,7 @@ def ingest(
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored bronze layer: landed text fields, corrupt lines, source file, arrival and load time."""
     return spark.read.parquet(lake.bronze)
 
 
@@ -127,6 +128,7 @@ def write_quarantine(rejected_rows: DataFrame, lake: Lake, batch_id: str) -> Non
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored silver layer: one latest valid row per trade with its notional."""
     return spark.read.parquet(lake.silver)
 
 
@@ -136,6 +138,7 @@ def load_gold(spark: SparkSession, lake: Lake) -> int:
 
 
 def read_gold_table(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored gold layer with its fixed schema, trade_date first."""
     return spark.read.schema(GOLD_SCHEMA).parquet(lake.gold).select(
         "trade_date", "symbol", "desk", "side", "trade_count", "total_quantity", "total_notional", "avg_price"
     )

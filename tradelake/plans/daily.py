@@ -35,6 +35,8 @@ NOT_RETRIED = (ContractViolation, ValueError)
 
 @dataclass(frozen=True)
 class StepResult:
+    """Outcome of one step of a daily run, as logged."""
+
     step: str
     status: str
     attempt: int

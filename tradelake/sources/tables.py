@@ -53,6 +53,7 @@ def write_named_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A Parquet table by path, with an explicit schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
