@@ -112,3 +112,33 @@ def test_named_tables_and_target_key_uniqueness(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3
     assert violations(rows).count() == 0
     assert [tuple(r) for r in violations(rows, unique_key=True).collect()] == [("A", "trade_id", "duplicate_key")]
+
+
+def test_silver_to_curated_chain_runs_without_shuffling_stored_tables(spark, tmp_path):
+    import json
+
+    from conftest import write_lines
+    from tradelake.operators.merge import merge_versioned
+    from tradelake.operators.reconcile import reconcile
+
+    # made-up landed lines for the test
+    lines = [
+        json.dumps({"trade_id": f"T{i}", "version": 1 + i % 2, "symbol": "S", "side": "BUY", "quantity": 10,
+                    "price": 5, "executed_at": "2026-07-01T10:00:00Z", "desk": "EQ"})
+        for i in range(40)
+    ]
+    landing = str(tmp_path / "landing")
+    write_lines(landing, "landing/trades/2026-07-01/a.jsonl", lines, 1782900000)
+    lake = batch.Lake(str(tmp_path / "lake"))
+    counts = batch.run_batch(spark, landing, lake, "b1")
+    assert counts["silver"] == 40
+    batch.stage(spark, lake)
+    store = SnapshotStore(spark, lake.curated)
+    initial = spark.createDataFrame([staged_row("T1", 1)], STAGED).withColumn("updated_at", F.lit(dt.datetime(2024, 1, 1)))
+    batch.publish(batch.read_staging(spark, lake), store, "b1", NOW, initial=initial)
+    plan = explained(merge_versioned(store.read(store.current()), batch.read_staging(spark, lake), NOW), "simple")
+    assert "Exchange" not in plan
+    clearing = spark.createDataFrame([("T1", "S", "BUY", Decimal("10"), Decimal("5"))],
+                                     "trade_id string, symbol string, side string, quantity decimal(18,4), price decimal(18,6)")
+    plan = explained(reconcile(batch.read_silver(spark, lake), clearing), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -80,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
         lake = batch.Lake(args.lake)
         batch.stage(spark, lake)
         store = SnapshotStore(spark, lake.curated)
-        staged = spark.read.parquet(lake.staging)
+        staged = batch.read_staging(spark, lake)
         published = batch.publish(staged, store, args.batch_id, _now(args.now), initial=spark.read.parquet(args.curated))
         result["curated_rows"] = published.count()
         result["snapshot"] = store.current().path

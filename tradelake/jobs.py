@@ -185,8 +185,8 @@ def quarantine_batch_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = ws.new_lake("quarantine")
     rejected_rows = ws.rejected_rows()
     for batch_id in ("b1", "b1", "b2"):
-        batch.write_quarantine(rejected_rows, lake, batch_id)
-    return spark.read.parquet(lake.quarantine).select("batch_id", *TRADE_FIELDS, "source_file")
+        table = batch.write_quarantine(rejected_rows, lake, batch_id)
+    return spark.table(table).select("batch_id", *TRADE_FIELDS, "source_file")
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def merge_staging_into_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage conformed silver, upsert it into the curated table, empty staging; return the merged table."""
     ws = _ws(spark, data_dir)
     lake = ws.new_lake("merge")
-    tables.write_table(ws.staged(), lake.staging)
+    batch.write_staging(ws.staged(), lake)
     return batch.merge_staging(spark, lake, ws.curated(), MERGE_TIME, f"{lake.curated}/merged")
 
 

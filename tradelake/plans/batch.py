@@ -30,7 +30,20 @@ from tradelake.operators.reporting import daily_rollup, star_schema
 from tradelake.schemas import CORRUPT_COLUMN, TRADE_FIELDS
 from tradelake.sources.landing import read_landing, with_lineage
 from tradelake.sources.snapshots import SnapshotStore
-from tradelake.sources.tables import GOLD_SCHEMA, append_batch, write_partitioned, write_table
+from tradelake.sources.tables import (
+    GOLD_SCHEMA,
+    append_batch,
+    bucket_spec,
+    read_bucketed,
+    shuffle_partitions,
+    write_bucketed,
+    write_partitioned,
+    write_table,
+)
+
+# Silver, staging and curated snapshots are all bucketed on the trade key with the same
+# bucket count, so the chain from silver to the merge runs without shuffling them.
+TRADE_KEY = "trade_id"
 
 BRONZE_COLUMNS = TRADE_FIELDS + [CORRUPT_COLUMN, "source_file", "landed_at", "ingested_at"]
 QUARANTINE_COLUMNS = TRADE_FIELDS + ["source_file", "landed_at", "reasons"]
@@ -112,24 +125,43 @@ def transform(spark: SparkSession, lake: Lake, batch_id: str) -> dict[str, int]:
     """Replace silver and store this batch's quarantine rows; returns both row counts.
 
     Bronze is scanned twice (once per output), reading only the columns each
-    needs, rather than caching the whole layer.
+    needs, rather than caching the whole layer. Silver leaves the latest-version
+    window hash-partitioned on the trade key; partition coalescing is held off
+    for that one write so the partitions are exactly the buckets, and silver is
+    stored bucketed on the key without another shuffle.
     """
     typed = normalize(read_bronze(spark, lake))
     silver, rejected_rows = refine(typed)
-    silver_rows = write_table(silver, lake.silver)
-    write_quarantine(rejected_rows, lake, batch_id)
-    quarantined = spark.read.parquet(lake.quarantine).where(F.col("batch_id") == batch_id).count()
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        silver_rows = write_bucketed(silver, lake.silver, TRADE_KEY, shuffle_partitions(spark), aligned=True)
+    finally:
+        spark.conf.set(setting, previous)
+    table = write_quarantine(rejected_rows, lake, batch_id)
+    quarantined = spark.table(table).where(F.col("batch_id") == batch_id).count()
     return {"silver": silver_rows, "quarantine": quarantined}
 
 
-def write_quarantine(rejected_rows: DataFrame, lake: Lake, batch_id: str) -> None:
-    """Store rejected rows as batch ``batch_id``; rerunning the batch replaces its rows."""
-    append_batch(rejected_rows.select(*QUARANTINE_COLUMNS), lake.quarantine, batch_id)
+def write_quarantine(rejected_rows: DataFrame, lake: Lake, batch_id: str) -> str:
+    """Store rejected rows as batch ``batch_id``; rerunning the batch replaces its rows. Returns the table name."""
+    return append_batch(rejected_rows.select(*QUARANTINE_COLUMNS), lake.quarantine, batch_id)
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The stored silver layer: one latest valid row per trade with its notional."""
-    return spark.read.parquet(lake.silver)
+    """The stored silver layer: one latest valid row per trade with its notional, bucketed on the key."""
+    return read_bucketed(spark, lake.silver)
+
+
+def read_staging(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The staged batch waiting to be merged, bucketed on the key."""
+    return read_bucketed(spark, lake.staging)
+
+
+def write_staging(df: DataFrame, lake: Lake, aligned: bool = False) -> int:
+    """Replace the staged batch, bucketed on the trade key."""
+    return write_bucketed(df, lake.staging, TRADE_KEY, shuffle_partitions(df.sparkSession), aligned)
 
 
 def load_gold(spark: SparkSession, lake: Lake) -> int:
@@ -225,15 +257,21 @@ def merge_staging(
     spark: SparkSession, lake: Lake, target: DataFrame, now: dt.datetime | str, curated_path: str
 ) -> DataFrame:
     """Upsert the stored staging batch into ``target``, write the result to ``curated_path``, then empty staging."""
-    staged = spark.read.parquet(lake.staging)
+    staged = read_staging(spark, lake)
     write_table(merge_versioned(target, staged, as_instant(now)), curated_path)
-    write_table(spark.createDataFrame([], staged.schema), lake.staging)
+    write_staging(spark.createDataFrame([], staged.schema), lake)
     return spark.read.parquet(curated_path)
 
 
 def stage(spark: SparkSession, lake: Lake) -> int:
-    """Replace the staging batch with conformed silver."""
-    return write_table(conform(read_silver(spark, lake)), lake.staging)
+    """Replace the staging batch with conformed silver.
+
+    Conforming is a projection, so silver's bucket layout carries over and the
+    staging table is written bucket by bucket without a shuffle.
+    """
+    spec = bucket_spec(spark, lake.silver)
+    aligned = spec == (TRADE_KEY, shuffle_partitions(spark))
+    return write_staging(conform(read_silver(spark, lake)), lake, aligned)
 
 
 def refresh_reporting_model(spark: SparkSession, lake: Lake, instruments: DataFrame, version: str) -> dict[str, str]:

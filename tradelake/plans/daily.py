@@ -21,6 +21,7 @@ from tradelake.plans.batch import (
     ingest,
     load_gold,
     publish,
+    read_staging,
     reconcile_day,
     report_day,
     stage,
@@ -80,7 +81,7 @@ def daily_run(
     def load():
         load_gold(spark, lake)
         stage(spark, lake)
-        publish(spark.read.parquet(lake.staging), store, batch_id, run_at, initial=curated)
+        publish(read_staging(spark, lake), store, batch_id, run_at, initial=curated)
 
     actions = {
         "ingest": lambda: ingest(spark, landing_root, lake, run_at, arrival_folders),

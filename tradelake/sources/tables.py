@@ -91,17 +91,82 @@ def table_name_for(path: str, prefix: str) -> str:
     return f"{prefix}_{digest}"
 
 
+BUCKET_SPEC_SCHEMA = "key string, buckets int"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, aligned: bool = False) -> int:
+    """Replace the table at ``path`` with ``df`` stored in ``buckets`` files by the hash of ``key``.
+
+    Read back with ``read_bucketed``, a join or aggregation on ``key`` uses the
+    stored layout instead of shuffling the table. ``aligned`` says ``df`` is
+    already hash-partitioned on ``key`` into ``buckets`` partitions (the output
+    of a window or join on ``key`` is), so each task writes exactly one bucket
+    without a repartition. The bucket spec is kept beside the data (in a
+    folder readers skip) so any later session can read the table as bucketed.
+    Returns the rows written.
+    """
+    spark = df.sparkSession
+    counted = Observation()
+    rows = df if aligned else df.repartition(buckets, key)
+    (
+        rows.observe(counted, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table_name_for(path, "bucketed"))
+    )
+    spark.createDataFrame([(key, buckets)], BUCKET_SPEC_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        f"{path}/_bucketing"
+    )
+    return int(counted.get["rows"])
+
+
+def bucket_spec(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """(key, buckets) of a table written by ``write_bucketed``, or None for a plain table."""
+    try:
+        rows = spark.read.schema(BUCKET_SPEC_SCHEMA).json(f"{path}/_bucketing").collect()
+    except Exception:
+        return None
+    return (rows[0]["key"], rows[0]["buckets"]) if rows else None
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_bucketed``, registered and read as a bucketed table.
+
+    Falls back to a plain Parquet read for a table without a bucket spec.
+    """
+    name = table_name_for(path, "bucketed")
+    if not spark.catalog.tableExists(name):
+        spec = bucket_spec(spark, path)
+        if spec is None:
+            return spark.read.parquet(path)
+        key, buckets = spec
+        schema = spark.read.parquet(path).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(name)
+
+
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.:-]+$")
 
 
 def append_batch(
     df: DataFrame, path: str, batch_id: str, batch_column: str = "batch_id", table: str | None = None
-) -> None:
+) -> str:
     """Store ``df`` as batch ``batch_id`` of the Parquet table at ``path``, replacing that batch.
 
     The table is partitioned by ``batch_column``. The batch partition is named
     explicitly in ``INSERT OVERWRITE``, so rerunning a batch replaces its rows
-    (even when the rerun has none) while other batches accumulate.
+    (even when the rerun has none) while other batches accumulate. Returns the
+    catalog name of the table, which reads correctly even while it has no rows.
     """
     if not _SAFE_VALUE.match(batch_id):
         raise ValueError(f"batch id must match {_SAFE_VALUE.pattern}: {batch_id!r}")
@@ -120,6 +185,7 @@ def append_batch(
         f"INSERT OVERWRITE TABLE {name} PARTITION (`{batch_column}` = '{batch_id}') SELECT {select_list} FROM {view}"
     )
     spark.catalog.dropTempView(view)
+    return name
 
 
 def read_gold(spark: SparkSession, path: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
