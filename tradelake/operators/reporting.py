@@ -18,9 +18,6 @@ from pyspark.sql import types as T
 from tradelake.functions.dates import as_date, between_instants, day_bounds, utc_date
 from tradelake.schemas import GOLD_COLUMNS
 
-GOLD_KEYS_BY_DATE = ["trade_date", "symbol", "desk", "side"]
-
-
 def daily_rollup(silver: DataFrame) -> DataFrame:
     """Gold: per UTC trade date, symbol, desk and side.
 

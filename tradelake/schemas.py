@@ -19,19 +19,6 @@ LANDING_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
 )
 
-# Schema of the archived landing table: one row per landed line.
-LANDING_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType(), False),
-        T.StructField("landed_at", T.TimestampType(), False),
-        T.StructField("line", T.StringType(), False),
-    ]
-)
-
-QUANTITY_TYPE = T.DecimalType(18, 4)
-PRICE_TYPE = T.DecimalType(18, 6)
-CURATED_NOTIONAL_TYPE = T.DecimalType(28, 6)
-
 # Typed trade columns shared by silver, quarantine and the curated table.
 TYPED_COLUMNS = ["trade_id", "version", "symbol", "side", "quantity", "price", "executed_at", "desk"]
 SILVER_COLUMNS = TYPED_COLUMNS + ["notional"]
@@ -60,7 +47,7 @@ TIE_ORDER = ["version", "executed_at", "price", "quantity", "side", "symbol", "d
 GOLD_KEYS = ["trade_date", "symbol", "desk", "side"]
 GOLD_COLUMNS = GOLD_KEYS + ["trade_count", "total_quantity", "total_notional", "avg_price"]
 
-# JDBC column definitions of the relational staging table (lengths as in the curated DDL).
+# Column types for a relational staging table created by the JDBC export (lengths as in the curated table).
 STAGING_COLUMN_TYPES = (
     "trade_id VARCHAR(64), version INT, symbol VARCHAR(24), side VARCHAR(4), "
     "quantity DECIMAL(18,4), price DECIMAL(18,6), notional DECIMAL(28,6), executed_at TIMESTAMP"

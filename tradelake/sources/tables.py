@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake.functions.dates import as_date, as_instant
+from tradelake.schemas import STAGING_COLUMN_TYPES
 
 GOLD_SCHEMA = T.StructType(
     [
@@ -235,12 +236,14 @@ def write_jdbc(
     options: dict[str, str] | None = None,
     num_partitions: int = 8,
     batch_size: int = 10_000,
+    column_types: str | None = STAGING_COLUMN_TYPES,
 ) -> None:
     """Replace the rows of a relational table over JDBC, keeping its definition.
 
     ``truncate`` empties the existing table instead of dropping and recreating it
     from the DataFrame's schema, so column types, lengths and nullability stay
     as the database defines them; a row the table rejects fails the write.
+    ``column_types`` only applies when the table does not exist yet.
     """
     writer = (
         df.write.format("jdbc")
@@ -251,6 +254,8 @@ def write_jdbc(
         .option("batchsize", str(batch_size))
         .option("numPartitions", str(num_partitions))
     )
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save()
