@@ -229,33 +229,43 @@ def lookup(
     )
 
 
-def write_jdbc(
-    df: DataFrame,
+def jdbc_options(
     url: str,
     table: str,
     options: dict[str, str] | None = None,
     num_partitions: int = 8,
     batch_size: int = 10_000,
     column_types: str | None = STAGING_COLUMN_TYPES,
-) -> None:
-    """Replace the rows of a relational table over JDBC, keeping its definition.
+) -> dict[str, str]:
+    """Writer options for replacing a relational table's rows while keeping its definition.
 
     ``truncate`` empties the existing table instead of dropping and recreating it
     from the DataFrame's schema, so column types, lengths and nullability stay
-    as the database defines them; a row the table rejects fails the write.
-    ``column_types`` only applies when the table does not exist yet.
+    as the database defines them. ``column_types`` only applies when the table
+    does not exist yet. ``numPartitions`` bounds the concurrent connections.
     """
-    writer = (
-        df.write.format("jdbc")
-        .mode("overwrite")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("truncate", "true")
-        .option("batchsize", str(batch_size))
-        .option("numPartitions", str(num_partitions))
-    )
+    opts = {
+        "url": url,
+        "dbtable": table,
+        "truncate": "true",
+        "batchsize": str(batch_size),
+        "numPartitions": str(num_partitions),
+    }
     if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.save()
+        opts["createTableColumnTypes"] = column_types
+    opts.update(options or {})
+    return opts
+
+
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    options: dict[str, str] | None = None,
+    num_partitions: int = 8,
+    batch_size: int = 10_000,
+    column_types: str | None = STAGING_COLUMN_TYPES,
+) -> None:
+    """Replace the rows of a relational table over JDBC, keeping its definition; a rejected row fails the write."""
+    opts = jdbc_options(url, table, options, num_partitions, batch_size, column_types)
+    df.write.format("jdbc").mode("overwrite").options(**opts).save()
