@@ -151,3 +151,19 @@ def test_jdbc_export_truncates_instead_of_recreating():
     assert opts["numPartitions"] == "4" and opts["user"] == "u"
     assert opts["createTableColumnTypes"].startswith("trade_id VARCHAR(64)")
     assert "createTableColumnTypes" not in tables.jdbc_options("jdbc:example://h/d", "t", column_types=None)
+
+
+def test_bucketed_tables_are_read_as_bucketed_in_a_later_session(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    rows = spark.createDataFrame([staged_row(f"T{i}", 1) for i in range(30)], STAGED)
+    buckets = tables.shuffle_partitions(spark)
+    assert tables.write_bucketed(rows, path, "trade_id", buckets) == 30
+    assert tables.bucket_spec(spark, path) == ("trade_id", buckets)
+    spark.sql(f"DROP TABLE {tables.table_name_for(path, 'bucketed')}")
+    again = tables.read_bucketed(spark, path)
+    assert again.count() == 30
+    plan = explained(again.groupBy("trade_id").count(), "simple")
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    plain = str(tmp_path / "plain")
+    rows.write.parquet(plain)
+    assert tables.bucket_spec(spark, plain) is None and tables.read_bucketed(spark, plain).count() == 30
