@@ -167,3 +167,33 @@ def test_bucketed_tables_are_read_as_bucketed_in_a_later_session(spark, tmp_path
     plain = str(tmp_path / "plain")
     rows.write.parquet(plain)
     assert tables.bucket_spec(spark, plain) is None and tables.read_bucketed(spark, plain).count() == 30
+
+
+def test_gold_refresh_rewrites_only_touched_dates(spark, tmp_path):
+    import glob
+
+    from tradelake.operators.reporting import daily_rollup
+
+    schema = (
+        "trade_id string, version int, symbol string, side string, quantity decimal(18,4), price decimal(18,6), "
+        "executed_at timestamp, desk string"
+    )
+
+    def silver(rows):
+        return spark.createDataFrame(rows, schema).withColumn("notional", F.col("quantity") * F.col("price"))
+
+    def trade(tid, version, day):
+        return (tid, version, "S", "BUY", Decimal("1"), Decimal("2"), dt.datetime(2026, 7, day, 12), "EQ")
+
+    before = silver([trade("A", 1, 1), trade("B", 1, 2), trade("C", 1, 3)])
+    after = silver([trade("A", 1, 1), trade("B", 2, 4), trade("D", 1, 2)])
+    gold_path = str(tmp_path / "gold")
+    tables.write_partitioned(daily_rollup(before), gold_path, ["trade_date"])
+    untouched = sorted(glob.glob(f"{gold_path}/trade_date=2026-07-01/*.parquet"))
+    touched = batch.refresh_gold_dates(spark, gold_path, before, after)
+    assert touched == [dt.date(2026, 7, 2), dt.date(2026, 7, 3), dt.date(2026, 7, 4)]
+    assert sorted(glob.glob(f"{gold_path}/trade_date=2026-07-01/*.parquet")) == untouched
+    refreshed = spark.read.schema(tables.GOLD_SCHEMA).parquet(gold_path).select(*daily_rollup(after).columns)
+    expected = daily_rollup(after)
+    assert refreshed.exceptAll(expected).count() == 0 and expected.exceptAll(refreshed).count() == 0
+    assert refreshed.where("trade_date = date'2026-07-03'").count() == 0
