@@ -14,6 +14,10 @@ Subpackages:
 - ``plans``: end-to-end batch compositions that read and write layers.
 - ``streaming``: Structured Streaming versions of the landing jobs.
 - ``jobs``: entry points that run one job over a folder of input tables.
+- ``sql``: DuckDB statements of what many jobs return, used to test them.
+
+``python -m tradelake`` runs the batch path, publishing, the daily run or a
+stream from the command line.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
