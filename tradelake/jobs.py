@@ -49,7 +49,7 @@ TYPED_OUTPUT = TRADE_FIELDS + ["source_file", "landed_at"]
 class Workspace:
     """Input tables of one data folder and the layers derived from them in this session."""
 
-    _open: dict[tuple[int, str], Workspace] = {}
+    _open: dict[str, Workspace] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = session.configure(spark)
@@ -60,12 +60,16 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Workspace:
-        """The workspace of ``data_dir`` in this session, created on first use."""
-        key = (id(spark), os.path.abspath(data_dir))
+        """The workspace of ``data_dir``, created on first use and bound to the caller's session.
+
+        Its replayed landing and bronze live on shared storage, so they stay valid
+        for any later session of the same application.
+        """
+        key = os.path.abspath(data_dir)
         if key not in cls._open:
             cls._open[key] = cls(spark, data_dir)
         ws = cls._open[key]
-        session.configure(spark)
+        ws.spark = session.configure(spark)
         return ws
 
     def table(self, name: str) -> DataFrame:
