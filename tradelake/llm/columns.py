@@ -16,17 +16,18 @@ from tradelake.session import scratch_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def with_text_columns(df: DataFrame, text: str, added: str, start: Callable[[], Callable[[list], list[tuple]]]) -> DataFrame:
+def with_text_columns(df: DataFrame, text: str, added: str, start: Callable[[], Callable[[list], list[tuple]]], keep_text: bool = True) -> DataFrame:
     """``df`` with the columns of the DDL string ``added``, computed from column ``text``.
 
     ``start`` runs once per task and returns the function that turns a few texts (or
-    nulls) into as many tuples of new values. Other columns pass through untouched; a column of the
-    input that has the name of an added one is replaced.
+    nulls) into as many tuples of new values. Other columns pass through untouched, the
+    text itself only with ``keep_text``; a column of the input that has the name of an
+    added one is replaced.
     """
     new = StructType.fromDDL(added)
     kept = df.drop(*(name for name in new.names if name.lower() != text.lower()))
     position = [name.lower() for name in kept.columns].index(text.lower())
-    passed = [i for i, name in enumerate(kept.columns) if name.lower() not in {n.lower() for n in new.names}]
+    passed = [i for i, name in enumerate(kept.columns) if name.lower() not in {n.lower() for n in new.names} and (keep_text or i != position)]
     schema = StructType([kept.schema.fields[i] for i in passed] + new.fields)
     types = [to_arrow_type(field.dataType) for field in new.fields]
 

@@ -22,7 +22,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
     samples = learn_languages(docs.where(~F.col("held_out")))
-    return identify_language(docs.drop("lang"), samples).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_language(docs.drop("lang"), samples, keep_text=False).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,12 +157,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageSamples(names, [suffix_automaton(s) for s in samples], [math.log2(len(s)) for s in samples])
 
 
-def identify_language(df: DataFrame, samples: LanguageSamples, text: str = "text") -> DataFrame:
+def identify_language(df: DataFrame, samples: LanguageSamples, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the winner's share of the probability, 0 to 1) to every row.
 
     Whole texts are parsed. A text that is null or has no letter is ``und`` with score
     0, as is every text when no language is known. Equal costs go to the first name in
-    code point order. Columns of the input named like the new ones are replaced.
+    code point order. Columns of the input named like the new ones are
+    replaced, and the text itself is left out without ``keep_text``.
     """
     shared = df.sparkSession.sparkContext.broadcast(samples)
 
@@ -181,4 +182,4 @@ def identify_language(df: DataFrame, samples: LanguageSamples, text: str = "text
 
         return predict
 
-    return with_text_columns(df, text, "lang_pred string, score double", start)
+    return with_text_columns(df, text, "lang_pred string, score double", start, keep_text)

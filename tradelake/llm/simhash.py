@@ -53,9 +53,9 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(ones * 2 > len(starts), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprint(df: DataFrame, text: str = "text", shingle_words: int = 4) -> DataFrame:
-    """Add ``simhash`` bigint, the fingerprint of the whole text, to every row."""
-    return with_text_columns(df, text, "simhash bigint", lambda: lambda texts: [(fingerprint(t, shingle_words),) for t in texts])
+def with_fingerprint(df: DataFrame, text: str = "text", shingle_words: int = 4, keep_text: bool = True) -> DataFrame:
+    """Add ``simhash`` bigint, the fingerprint of the whole text, to every row; ``keep_text`` tells whether the text stays."""
+    return with_text_columns(df, text, "simhash bigint", lambda: lambda texts: [(fingerprint(t, shingle_words),) for t in texts], keep_text)
 
 
 def _distance(points: np.ndarray, to) -> np.ndarray:
@@ -152,7 +152,7 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     whole numbers; repeated rows are returned as often as they come.
     """
     ids = df.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    marked = stored(with_fingerprint(ids, "text", shingle_words).select("doc_id", "simhash"), "simhash")
+    marked = stored(with_fingerprint(ids, "text", shingle_words, keep_text=False), "simhash")
     points = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("doc")), "fingerprints")
     joined = connected_components(fingerprint_links(points.where("doc is not null"), max_bits))
     groups = points.join(joined, points["doc"] == joined["node"], "left").select("simhash", F.coalesce("component", "doc").alias("component_id"))
