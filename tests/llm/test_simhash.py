@@ -5,7 +5,7 @@ import numpy as np
 import xxhash
 
 from tradelake.llm.components import connected_components
-from tradelake.llm.simhash import fingerprint, near_duplicate_groups, tree_links
+from tradelake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, tree_links
 
 
 def _plain_fingerprint(text, width):
@@ -91,3 +91,6 @@ def test_repeated_rows_and_missing_ids(spark):
     got = sorted(((r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()), key=str)
     assert got == [(4, 4), (4, 4), (9, 4), (None, 4), (None, None)]
     assert near_duplicate_groups(docs.where("false")).count() == 0
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3]], key=str)

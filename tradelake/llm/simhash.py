@@ -157,3 +157,13 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     joined = connected_components(fingerprint_links(points.where("doc is not null"), max_bits))
     groups = points.join(joined, points["doc"] == joined["node"], "left").select("simhash", F.coalesce("component", "doc").alias("component_id"))
     return marked.join(groups, "simhash").select("doc_id", "simhash", "component_id")
+
+
+def drop_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``df`` with one document of each near-duplicate group: that with the smallest id, once if it is repeated.
+
+    Rows without id can't be told apart by it, so all of them stay. Columns stay as they are.
+    """
+    groups = near_duplicate_groups(df.where(F.col(doc_id).isNotNull()), doc_id, text, shingle_words, max_bits)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
+    return df.where(F.col(doc_id).isNotNull()).join(dropped, doc_id, "left_anti").dropDuplicates([doc_id]).select(*df.columns).unionAll(df.where(F.col(doc_id).isNull()))
