@@ -92,8 +92,8 @@ class NoticeFinder:
         return found
 
 
-def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, list[str]] | None = None, least_cosine: float = 0.75) -> DataFrame:
-    """(path, license, cosine, granted_by) for every row of ``files``.
+def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, list[str]] | None = None, least_cosine: float = 0.75, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(path, license, cosine, granted_by) for every row of ``files``, after the columns ``carried`` along.
 
     ``granted_by`` is the file's own path for a notice in its text (each line of the whole
     text is compared), or the directory whose licence file it inherits from; a file with
@@ -103,7 +103,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", temp
     """
     templates = TEMPLATES if templates is None else templates
     vocabulary = sorted({t for notices in templates.values() for notice in notices for t in TERM.findall(notice.lower())})
-    rows = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
+    rows = files.select(*carried, F.col(path).alias("path"), F.col(text).alias("text"))
 
     # The vocabulary is that of the templates, so its counts fit the driver whatever the number of files.
     words = F.array_intersect(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), F.array(*map(F.lit, vocabulary)))
@@ -129,6 +129,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", temp
     found = own.join(nearest, "folder", "left")
     has_own = F.col("license").isNotNull()
     return found.select(
+        *carried,
         "path",
         F.coalesce("license", F.col("from.grant.license")).alias("license"),
         F.when(has_own, F.col("cosine")).otherwise(F.col("from.grant.cosine")).alias("cosine"),
