@@ -22,9 +22,8 @@ def test_repeated_lines_exact_on_both_paths(spark):
         '{"trade_id": "A"}': (3, 2, t1, t2),
         '{"trade_id": "C", "note": "ü"}': (2, 2, t3, t3),
     }
-    for limit in (monitoring.CANDIDATE_BROADCAST_LIMIT, 0):
-        got = {
-            r["line"]: (r["occurrences"], r["files"], r["first_landed_at"], r["last_landed_at"])
-            for r in monitoring.repeated_lines(landing, broadcast_limit=limit).collect()
-        }
-        assert got == expected
+    got = {
+        r["line"]: (r["occurrences"], r["files"], r["first_landed_at"], r["last_landed_at"])
+        for r in monitoring.repeated_lines(landing).collect()
+    }
+    assert got == expected

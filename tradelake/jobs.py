@@ -8,8 +8,8 @@ per delivery), which is what the ingest reads, exactly as it would read the
 order system's drops. Intermediate layers go to a fresh folder under the
 session's checkpoint folder.
 
-Within one session the replayed landing folder and bronze are shared by the
-jobs that only read them; jobs whose point is to write layers (ingest,
+The replayed landing folder and bronze are shared by the jobs that only read
+them, until the landing table's files change; jobs whose point is to write layers (ingest,
 transform, load, publish) run their writes into a folder of their own.
 """
 
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +48,7 @@ TYPED_OUTPUT = TRADE_FIELDS + ["source_file", "landed_at"]
 class Workspace:
     """Input tables of one data folder and the layers derived from them in this session."""
 
-    _open: dict[str, Workspace] = {}
+    _open: dict[tuple, Workspace] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = session.configure(spark)
@@ -60,14 +59,16 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Workspace:
-        """The workspace of ``data_dir``, created on first use and bound to the caller's session.
+        """The workspace of ``data_dir``, bound to the caller's session.
 
-        Its replayed landing and bronze live on shared storage, so they stay valid
-        for any later session of the same application.
+        Its replayed landing and bronze live on shared storage and serve later calls as
+        long as the landing table has the same files; when they change, a new one is made.
         """
-        key = os.path.abspath(data_dir)
+        found = cls(spark, data_dir)
+        files = found.table("trade_landing").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        key = (found.data_dir, *sorted(map(tuple, files.distinct().collect())))
         if key not in cls._open:
-            cls._open[key] = cls(spark, data_dir)
+            cls._open = {k: ws for k, ws in cls._open.items() if k[0] != found.data_dir} | {key: found}
         ws = cls._open[key]
         ws.spark = session.configure(spark)
         return ws

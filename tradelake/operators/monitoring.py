@@ -14,7 +14,6 @@ from tradelake.functions.dates import utc_date
 from tradelake.functions.rules import all_rules_pass
 from tradelake.operators.refine import latest
 from tradelake.schemas import CORRUPT_COLUMN, TIE_ORDER
-from tradelake.session import checkpoint_root
 
 # Trade payload compared when deciding whether two rows of one version differ.
 PAYLOAD = ["symbol", "side", "quantity", "price", "executed_at", "desk"]
@@ -37,30 +36,16 @@ def landing_manifest(typed: DataFrame) -> DataFrame:
     )
 
 
-# Above this many repeated line hashes the candidate set is not broadcast.
-CANDIDATE_BROADCAST_LIMIT = 5_000_000
-
-
-def repeated_lines(landing: DataFrame, line: str = "line", broadcast_limit: int = CANDIDATE_BROADCAST_LIMIT) -> DataFrame:
+def repeated_lines(landing: DataFrame, line: str = "line") -> DataFrame:
     """Line texts landed more than once (byte for byte), with file count and first and last landing.
 
-    Most lines occur once, so the text of every line need not be shuffled: a
-    first pass counts 64-bit hashes of the lines (shuffling 8-byte keys), and
-    when the set of repeated hashes is small enough it is broadcast and only
-    lines with such a hash go on to the exact grouping by text. Hash collisions
-    only add candidates; the final grouping on the text itself keeps the result
-    exact. Beyond the limit every line is grouped directly.
+    Most lines occur once, so a first pass counts 64-bit hashes of the lines, and only
+    lines whose hash repeats go on to the exact grouping by text. A hash collision only
+    adds a candidate. Spark chooses how to join the repeated hashes by their size.
     """
     hashed = landing.withColumn("_line_hash", F.xxhash64(line))
-    repeated = (
-        hashed.groupBy("_line_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_line_hash")
-    )
-    checkpoint_root(landing.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= broadcast_limit:
-        candidates = hashed.join(F.broadcast(repeated), "_line_hash", "left_semi")
-    else:
-        candidates = hashed
+    repeated = hashed.groupBy("_line_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_line_hash")
+    candidates = hashed.join(repeated, "_line_hash", "left_semi")
     return (
         candidates.groupBy(line)
         .agg(

@@ -17,6 +17,7 @@ Each step reads what the previous one wrote, as separate jobs would.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from tradelake.operators.reconcile import desk_summary, reconcile
 from tradelake.operators.refine import conform, normalize, refine, violations
 from tradelake.operators.reporting import daily_rollup, star_schema
 from tradelake.schemas import CORRUPT_COLUMN, TRADE_FIELDS
-from tradelake.sources.landing import read_landing, with_lineage
+from tradelake.sources.landing import misread_lines, read_landing, with_lineage
 from tradelake.sources.snapshots import SnapshotStore
 from tradelake.sources.tables import (
     GOLD_SCHEMA,
@@ -49,6 +50,10 @@ BRONZE_COLUMNS = TRADE_FIELDS + [CORRUPT_COLUMN, "source_file", "landed_at", "in
 QUARANTINE_COLUMNS = TRADE_FIELDS + ["source_file", "landed_at", "reasons"]
 
 
+class LostLines(ValueError):
+    """The landing folder holds lines that cannot be ingested as they are."""
+
+
 class ContractViolation(ValueError):
     """A staged batch breaks the curated table's constraints; nothing was written."""
 
@@ -111,9 +116,16 @@ def ingest(
     ingested_at: dt.datetime | None = None,
     arrival_folders: bool = False,
 ) -> int:
-    """Replace bronze with every line under the landing folder; returns the bronze row count."""
+    """Replace bronze with every line under the landing folder; returns the bronze row count.
+
+    Raises ``LostLines`` if the folder holds lines that the JSON reader does not turn into one row each.
+    """
     landed = with_lineage(read_landing(spark, landing_root, arrival_folders=arrival_folders), ingested_at)
-    return write_table(landed.select(*BRONZE_COLUMNS), lake.bronze)
+    rows = write_table(landed.select(*BRONZE_COLUMNS), lake.bronze)
+    lost = misread_lines(spark, landing_root, read_bronze(spark, lake))
+    if lost:
+        raise LostLines(f"{lost} lines under {landing_root} are blank, lists, or objects with text after them; bronze does not hold them as landed")
+    return rows
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -277,13 +289,14 @@ def stage(spark: SparkSession, lake: Lake) -> int:
 def refresh_reporting_model(spark: SparkSession, lake: Lake, instruments: DataFrame, version: str) -> dict[str, str]:
     """Rebuild the star schema from stored gold as one new model snapshot.
 
-    The fact table and the four dimensions are written under one folder, which
-    becomes current only after all five are written; gold must already be
-    loaded (its commit marker is required by the read).
+    The fact table and the four dimensions are written under a new folder, which
+    becomes current only after all five are written: until then, and if a refresh
+    fails, readers keep the previous model, also when a version is built again.
+    Gold must already be loaded.
     """
     gold = read_gold_table(spark, lake)
     store = SnapshotStore(spark, lake.model)
-    folder = store.path_for(version)
+    folder = f"{store.path_for(version)}/{uuid.uuid4().hex[:12]}"
     paths = {}
     for name, frame in star_schema(gold, instruments).items():
         paths[name] = f"{folder}/{name}"

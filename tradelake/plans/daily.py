@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +33,6 @@ RUN_LOG_SCHEMA = "run_date date, step string, status string, attempt int, error_
 NOT_RETRIED = (ContractViolation, ValueError)
 
 
-@dataclass(frozen=True)
-class StepResult:
-    """Outcome of one step of a daily run, as logged."""
-
-    step: str
-    status: str
-    attempt: int
-    error_message: str | None
-
-
 def _run_step(action: Callable[[], object], retries: int) -> tuple[str, int, str | None]:
     attempt = 0
     while True:
@@ -90,18 +79,11 @@ def daily_run(
         "reconcile": lambda: reconcile_day(spark, lake, clearing, run_date),
         "report": lambda: report_day(spark, lake, run_date),
     }
-    results: list[StepResult] = []
-    blocked = False
+    rows: list[tuple] = []
     for step in STEPS:
-        if blocked:
-            results.append(StepResult(step, "Failed", 0, "upstream failed"))
-            continue
-        status, attempt, error = _run_step(actions[step], retries)
-        results.append(StepResult(step, status, attempt, error))
-        blocked = status != "Succeeded"
-    logged_at = dt.datetime.now(dt.timezone.utc)
-    log = spark.createDataFrame(
-        [(run_date, r.step, r.status, r.attempt, r.error_message, logged_at) for r in results], RUN_LOG_SCHEMA
-    )
-    log.write.mode("append").parquet(lake.run_log)
-    return log.select("step", "status", "attempt", "error_message")
+        blocked = any(status != "Succeeded" for _, _, status, *_ in rows)
+        outcome = ("Failed", 0, "upstream failed") if blocked else _run_step(actions[step], retries)
+        rows.append((run_date, step, *outcome, dt.datetime.now(dt.timezone.utc)))
+        # Logged as the step ends, so a run that dies leaves the rows of what it did.
+        spark.createDataFrame(rows[-1:], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(lake.run_log)
+    return spark.createDataFrame(rows, RUN_LOG_SCHEMA).select("step", "status", "attempt", "error_message")

@@ -8,7 +8,6 @@ run or a test) do we create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,7 +31,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, creating a local one only when unset."""
+    """The shared checkpoint folder of the cluster.
+
+    Where none is set, a local session gets a temporary folder; on a cluster that is an
+    error, as executors would not see each other's files.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -41,15 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tradelake-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, uniquely named folder for one run's intermediate tables."""
+    """Path of a new, uniquely named folder for one run's intermediate tables; the first write creates it."""
     root = checkpoint_root(spark)
-    path = f"{root}/tradelake-work/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/tradelake-work/{label}-{uuid.uuid4().hex[:12]}"

@@ -7,18 +7,17 @@ lines that do not parse in ``corrupt_record``, and derive each row's
 file's arrival time, its modification time) from Spark's file metadata.
 
 ``land_lines`` does the reverse: it writes an archived table of landed lines
-back out as the files it describes, for replaying a landing history into a
-fresh folder (backfills, reprocessing, tests). A replay puts each delivery of a
-file under an arrival folder ``at-<unix microseconds>/``, so a file name
-delivered more than once keeps every delivery and its exact arrival time;
-readers pass ``arrival_folders=True`` for such a folder.
+back out as files, for replaying a landing history into a fresh folder
+(backfills, reprocessing, tests). A replay puts each delivery of a file under
+``arrival=<unix microseconds>/source=<escaped name>/``, so a file name delivered
+more than once keeps every delivery and its exact arrival time; readers pass
+``arrival_folders=True`` for such a folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +25,9 @@ from pyspark.sql import functions as F
 
 from tradelake.schemas import CORRUPT_COLUMN, LANDING_SCHEMA, TRADE_FIELDS
 
+# Files this much older than the newest file seen are still read.
+MAX_FILE_AGE = "36500d"
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -48,10 +50,13 @@ def relative_source(file_path: Column, root: str) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-ARRIVAL_PREFIX = "at-"
+# Where a replay puts the lines of one delivery.
+_ARRIVAL_LAYOUT = r"/arrival=([0-9]+)/source=([^/]+)/[^/]+$"
+
 
-# Layout written by Spark itself (remote filesystems): arrival=<micros>/source=<escaped name>/part-*.
-_WRITER_LAYOUT = r"/arrival=([0-9]+)/source=([^/]+)/[^/]+$"
+def _decoded(value: Column) -> Column:
+    """URL decoding that leaves plus signs alone."""
+    return F.url_decode(F.regexp_replace(value, r"\+", "%2B"))
 
 
 def _landing_columns(root: str, arrival_folders: bool) -> list[Column]:
@@ -60,22 +65,12 @@ def _landing_columns(root: str, arrival_folders: bool) -> list[Column]:
     relative = relative_source(F.col("_metadata.file_path"), root)
     modified = F.col("_metadata.file_modification_time")
     if arrival_folders:
-        folder = F.substring_index(relative, "/", 1)
-        micros = F.regexp_extract(folder, f"^{ARRIVAL_PREFIX}([0-9]+)$", 1)
         raw = F.col("_metadata.file_path")
-        written_micros = F.regexp_extract(raw, _WRITER_LAYOUT, 1)
+        micros = F.regexp_extract(raw, _ARRIVAL_LAYOUT, 1)
         # The file URI escapes the partition value's own escapes once more, so decode twice.
-        written_source = F.url_decode(F.url_decode(F.regexp_extract(raw, _WRITER_LAYOUT, 2)))
-        source = (
-            F.when(micros != "", F.substring(relative, F.length(folder) + 2, 1 << 30))
-            .when(written_micros != "", written_source)
-            .otherwise(relative)
-        )
-        landed = (
-            F.when(micros != "", F.timestamp_micros(micros.cast("bigint")))
-            .when(written_micros != "", F.timestamp_micros(written_micros.cast("bigint")))
-            .otherwise(modified)
-        )
+        name = _decoded(_decoded(F.regexp_extract(raw, _ARRIVAL_LAYOUT, 2)))
+        source = F.when(micros != "", name).otherwise(relative)
+        landed = F.when(micros != "", F.timestamp_micros(micros.cast("bigint"))).otherwise(modified)
     else:
         source, landed = relative, modified
     return fields + [F.col(CORRUPT_COLUMN), source.alias("source_file"), landed.alias("landed_at")]
@@ -89,6 +84,10 @@ def _reader_options(glob: str | None) -> dict[str, str]:
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT_COLUMN,
         "recursiveFileLookup": "true",
+        # Only strict JSON is a trade, and only a line feed ends a line.
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "lineSep": "\n",
     }
     if glob:
         options["pathGlobFilter"] = glob
@@ -104,12 +103,27 @@ def read_landing(
     exactly as written); a line that is not a JSON object has all eight NULL and
     its text in ``corrupt_record``. ``source_file`` is the path under ``root``
     and ``landed_at`` the file's modification time; with ``arrival_folders``
-    both come from the ``at-<micros>/<source_file>`` layout of a replay.
+    both come from the folders of a replay.
     """
     raw = spark.read.schema(LANDING_SCHEMA).options(**_reader_options(glob)).json(root)
     return raw.select(*_landing_columns(root, arrival_folders))
 
 
+def misread_lines(spark: SparkSession, root: str, landed: DataFrame, glob: str | None = None) -> int:
+    """How many lines under ``root`` the JSON reader lost, repeated or accepted with text after the object.
+
+    ``landed`` is what was read. The reader skips blank lines and empty lists, makes
+    several rows of a list of objects, and ignores what follows an object. None of these
+    lines has the form of one object, so each must have come back in ``corrupt_record``.
+    """
+    form = r"(?s)^\s*\{.*\}\s*$"
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    lines = (reader.option("pathGlobFilter", glob) if glob else reader).text(root)
+    every = lines.agg(F.count("*").alias("lines"), F.count_if(~F.col("value").rlike(form)).alias("odd")).first()
+    kept = landed.agg(F.count("*").alias("lines"), F.count_if(~F.col(CORRUPT_COLUMN).rlike(form)).alias("odd")).first()
+    return max(abs(every["lines"] - kept["lines"]), abs(every["odd"] - kept["odd"]))
+
+
 def landing_stream(
     spark: SparkSession,
     root: str,
@@ -117,8 +131,11 @@ def landing_stream(
     glob: str | None = None,
     arrival_folders: bool = False,
 ) -> DataFrame:
-    """Streaming read of newly landed files under ``root``, oldest first, same columns as ``read_landing``."""
-    options = _reader_options(glob)
+    """Streaming read of newly landed files under ``root``, oldest first, same columns as ``read_landing``.
+
+    A file is read however much older than the newest one it is: trades may be amended at any time.
+    """
+    options = _reader_options(glob) | {"maxFileAge": MAX_FILE_AGE}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     raw = spark.readStream.schema(LANDING_SCHEMA).options(**options).json(root)
@@ -135,56 +152,11 @@ def with_lineage(landed: DataFrame, ingested_at: dt.datetime | None = None) -> D
     return landed.withColumn("ingested_at", stamp)
 
 
-_SAFE_SOURCE = re.compile(r"^(?!/)(?!.*(^|/)\.\.?(/|$)).+$")
-
-
-def land_lines(lines: DataFrame, root: str, layout: str | None = None) -> None:
-    """Write a table of (source_file, landed_at, line) as JSON Lines files under ``root``.
+def land_lines(lines: DataFrame, root: str) -> None:
+    """Write a table of (source_file, landed_at, line) as JSON Lines files under ``root``, beside what is there.
 
-    Each delivery, a (source_file, landed_at) pair, becomes the file
-    ``root/at-<landed_at micros>/source_file`` holding its lines, with its
-    modification time set to ``landed_at``. Lines of one file are
-    written by one task in a single streaming pass (nothing is collected), and a
-    retried task rewrites its files from the start, so a lost executor leaves
-    no partial file behind. ``root`` must be a filesystem path that every
-    executor can write (a local or shared mount).
+    Each delivery, a (source_file, landed_at) pair, gets a folder of its own; a large one
+    is written by several tasks, to a file each. ``root`` may be any folder that Spark writes.
     """
-    base = _root_path(root)
-
-    def write_files(rows):
-        from pyspark import TaskContext
-
-        attempt = TaskContext.get().taskAttemptId()
-        state = {"path": None, "temp": None, "handle": None, "stamp": None}
-
-        def close():
-            if state["handle"] is not None:
-                state["handle"].close()
-                os.utime(state["temp"], ns=(state["stamp"], state["stamp"]))
-                os.replace(state["temp"], state["path"])
-
-        for row in rows:
-            target = row["source_file"]
-            if not _SAFE_SOURCE.match(target):
-                raise ValueError(f"source_file must be a relative path inside the landing root: {target!r}")
-            micros = row["landed_micros"]
-            path = os.path.join(base, f"{ARRIVAL_PREFIX}{micros}", target)
-            if path != state["path"]:
-                close()
-                folder, name = os.path.split(path)
-                os.makedirs(folder, exist_ok=True)
-                # A hidden per-attempt file, renamed into place when complete: readers never
-                # see a partial file, and two attempts of one task never write the same file.
-                temp = os.path.join(folder, f".{name}.{attempt}.tmp")
-                state.update(path=path, temp=temp, stamp=micros * 1000)
-                state["handle"] = open(temp, "w", encoding="utf-8", newline="\n")
-            state["handle"].write(row["line"])
-            state["handle"].write("\n")
-        close()
-
-    (
-        lines.select("source_file", F.unix_micros("landed_at").alias("landed_micros"), "line")
-        .repartition("source_file", "landed_micros")
-        .sortWithinPartitions("source_file", "landed_micros")
-        .foreachPartition(write_files)
-    )
+    deliveries = lines.select(F.unix_micros("landed_at").alias("arrival"), F.col("source_file").alias("source"), F.col("line").alias("value"))
+    deliveries.hint("rebalance", "arrival", "source").write.mode("append").partitionBy("arrival", "source").text(root)
