@@ -21,7 +21,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake import session
-from tradelake.operators import graph, merge, monitoring, reconcile, refine, reporting, runs
+from tradelake.operators import graph, history, merge, monitoring, reconcile, refine, reporting, runs
 from tradelake.plans import batch
 from tradelake.plans.daily import daily_run
 from tradelake.schemas import CORRUPT_COLUMN, GOLD_COLUMNS, SILVER_COLUMNS, TRADE_FIELDS
@@ -554,3 +554,22 @@ def failed_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each job whose latest run failed, the defined jobs it blocks downstream."""
     ws = _ws(spark, data_dir)
     return runs.failed_run_impact(ws.table("job_runs"), ws.table("job_nodes"))
+
+
+# What was known when.
+
+
+def trade_version_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each trade was known in, from when to when."""
+    return history.version_timeline(_ws(spark, data_dir).valid_rows()).select(*TRADE_FIELDS, "known_from", "known_to")
+
+
+def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's desk figures as first reported and as they stand now."""
+    return history.restatements(_ws(spark, data_dir).valid_rows())
+
+
+def match_orphan_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that clearing records with a missing or wrong trade id belong to."""
+    ws = _ws(spark, data_dir)
+    return history.orphan_matches(ws.silver(), ws.table("clearing_feed"))
