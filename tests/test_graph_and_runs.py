@@ -123,3 +123,24 @@ def test_run_history_latest_and_stats(spark):
     assert (stats["j"]["runs"], stats["j"]["succeeded"], stats["j"]["failed"], stats["j"]["blocked"]) == (3, 1, 2, 1)
     assert stats["j"]["avg_duration_seconds"] == 30.0
     assert stats["k"]["avg_duration_seconds"] is None and stats["k"]["last_success_at"] is None
+
+
+def test_forecast_starts_a_job_when_its_last_dependency_finishes(spark):
+    g = nodes(
+        spark,
+        [
+            ("Ingest", "x", []), ("prices", "x", None), ("load", "x", ["ingest", "ghost"]), ("LOAD", "x", ["PRICES"]),
+            ("report", "x", ["load", "ingest"]), ("loop", "x", ["loop", "ingest"]), ("below", "x", ["loop"]),
+        ],
+    )
+    start = dt.datetime(2026, 7, 1)
+
+    def run(run_id, job, seconds):
+        return run_id, job, "Succeeded", 1, start, None if seconds is None else start + dt.timedelta(seconds=seconds), None
+
+    log = spark.createDataFrame(
+        [run("1", "ingest", 10), run("2", "INGEST", 20), run("3", "prices", 40), run("4", "load", 5), run("5", "report", None), run("6", "loop", 1)],
+        "run_id string, job_name string, status string, attempt int, started_at timestamp, completed_at timestamp, error_message string",
+    )
+    got = {r[0]: tuple(r[1:]) for r in runs.forecast_completion(log, g).collect()}
+    assert got == {"ingest": (0.0, 15.0), "prices": (0.0, 40.0), "load": (40.0, 45.0), "report": (45.0, 45.0)}

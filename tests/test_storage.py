@@ -197,3 +197,40 @@ def test_gold_refresh_rewrites_only_touched_dates(spark, tmp_path):
     expected = daily_rollup(after)
     assert refreshed.exceptAll(expected).count() == 0 and expected.exceptAll(refreshed).count() == 0
     assert refreshed.where("trade_date = date'2026-07-03'").count() == 0
+
+
+def test_withdrawn_batches_leave_the_table_as_if_never_published(spark, tmp_path):
+    initial = spark.createDataFrame([staged_row("A", 1), staged_row("Z", 9)], STAGED).withColumn("updated_at", F.lit(dt.datetime(2024, 1, 1)))
+    batches = {
+        "one": [staged_row("A", 2), staged_row("B", 1)],
+        "two": [staged_row("A", 5), staged_row("C", 1)],
+        "refused": [staged_row("R", None)],
+        "three": [staged_row("A", 4), staged_row("B", 3), staged_row("Z", 2)],
+        "four": [staged_row("A", 4, symbol="LATER"), staged_row("D", 1)],
+    }
+
+    def publish(left_out=()):
+        store = SnapshotStore(spark, str(tmp_path / "-".join(["curated", *left_out])))
+        for name, rows in batches.items():
+            if name == "refused":
+                with pytest.raises(batch.ContractViolation):
+                    batch.publish(spark.createDataFrame(rows, STAGED), store, name, NOW, initial)
+            elif name not in left_out:
+                batch.publish(spark.createDataFrame(rows, STAGED), store, name, NOW, initial)
+        return store
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    store = publish()
+    counts = {r.batch_id: (r.rows, r.inserted, r.updated) for r in store.history().collect()}
+    assert counts == {"one": (3, 1, 1), "two": (4, 1, 1), "three": (4, 0, 1), "four": (5, 1, 0)}
+    left_out = []
+    for name in ["two", "one"]:
+        left_out.append(name)
+        got = rows(batch.withdraw(store, name, NOW, initial))
+        want = publish(left_out)
+        assert got == rows(store.read(store.current())) == rows(want.read(want.current()))
+    done = len(store.commits())
+    assert rows(batch.withdraw(store, "two", NOW, initial)) == rows(batch.withdraw(store, "refused", NOW, initial)) == got
+    assert len(store.commits()) == done and store.history().count() == 4

@@ -39,6 +39,7 @@ LOOKUP_SYMBOL = "KVX"
 LOOKUP_RANGE = (dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 7, 8, tzinfo=dt.timezone.utc))
 SEED_SUFFIX = "000"
 BATCH_ID = "b1"
+WITHDRAWN_BATCH = "2026-07-11"
 
 BRONZE_OUTPUT = TRADE_FIELDS + [CORRUPT_COLUMN, "source_file", "ingested_at"]
 LANDING_OUTPUT = ["source_file", "landed_at"] + TRADE_FIELDS + [CORRUPT_COLUMN]
@@ -299,6 +300,29 @@ def publish_curated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.publish(ws.staged(), store, BATCH_ID, MERGE_TIME, initial=ws.curated())
 
 
+def _publish_checked_landing(ws: Workspace, label: str) -> SnapshotStore:
+    """Land, ingest and publish the checked lines, one batch per landing date, starting from the curated table."""
+    lake = ws.new_lake(label)
+    root = f"{lake.root}/landing"
+    landing.land_lines(ws.table("checked_landing"), root)
+    batch.ingest(ws.spark, root, lake, arrival_folders=True)
+    for _ in ("delivery", "replay"):  # the replay finds every accepted batch committed
+        batch.publish_by_day(ws.spark, lake, MERGE_TIME, ws.curated())
+    return SnapshotStore(ws.spark, lake.curated)
+
+
+def curated_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each landing date's batch was committed to the curated table, and what it changed."""
+    return _publish_checked_landing(_ws(spark, data_dir), "snapshot-history").history()
+
+
+def withdraw_curated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after one wrongly delivered batch is taken back out from under the later ones."""
+    ws = _ws(spark, data_dir)
+    store = _publish_checked_landing(ws, "withdrawal")
+    return batch.withdraw(store, WITHDRAWN_BATCH, MERGE_TIME, ws.curated())
+
+
 def trades_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated trades executed on the reporting date (UTC)."""
     return reporting.on_date(_ws(spark, data_dir).curated(), SUMMARY_DATE)
@@ -556,6 +580,12 @@ def failed_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.failed_run_impact(ws.table("job_runs"), ws.table("job_nodes"))
 
 
+def forecast_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each job of a full run starts and finishes, by its dependencies and past durations."""
+    ws = _ws(spark, data_dir)
+    return runs.forecast_completion(ws.table("job_runs"), ws.table("job_nodes"))
+
+
 # What was known when.
 
 
@@ -573,3 +603,9 @@ def match_orphan_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that clearing records with a missing or wrong trade id belong to."""
     ws = _ws(spark, data_dir)
     return history.orphan_matches(ws.silver(), ws.table("clearing_feed"))
+
+
+def trace_curated_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed file that delivered each curated trade, and the trades that the landing doesn't support."""
+    ws = _ws(spark, data_dir)
+    return history.trace_to_landing(ws.curated(), ws.valid_rows())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.dates import utc_date
-from tradelake.operators.refine import latest, with_notional
+from tradelake.operators.refine import conform, latest, with_notional
+from tradelake.schemas import CURATED_COLUMNS
 
 
 def version_timeline(valid_rows: DataFrame) -> DataFrame:
@@ -63,3 +64,34 @@ def orphan_matches(silver: DataFrame, clearing: DataFrame) -> DataFrame:
     return orphans.join(groups, same, "left").select(
         "clearing_id", F.col("trade_id").alias("recorded_trade_id"), F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), found.alias("matched_trade_id")
     )
+
+
+def trace_to_landing(curated: DataFrame, valid_rows: DataFrame) -> DataFrame:
+    """For every curated row, the landed file that delivered it, or how far the landing supports it.
+
+    ``status`` is the first that applies: TRACED (a landed row is equal in all published
+    columns; ``source_file`` and ``landed_at`` are those of the first), VALUES_DIFFER (a
+    landed row has its trade and version; ``differs`` names the columns in which the one
+    that ``latest`` chooses is different), VERSION_NOT_LANDED, TRADE_NOT_LANDED.
+    """
+    priced = with_notional(valid_rows)
+    # Each distinct landed state once, so that redeliveries don't multiply in the joins.
+    deliveries = conform(priced, ["source_file", "landed_at"]).groupBy(*CURATED_COLUMNS).agg(F.min(F.struct("landed_at", "source_file")).alias("first"))
+    versions = conform(latest(priced, keys=("trade_id", "version")))
+    trades = valid_rows.select("trade_id").distinct()
+
+    def paired(other: DataFrame, columns: list[str], label: str) -> DataFrame:
+        """``other`` as one struct column, with the columns it is joined on beside it."""
+        return other.select(*(F.col(c).alias(f"{label}_{c}") for c in columns), F.struct(*other.columns).alias(label))
+
+    rows = curated
+    for other, columns, label in ((deliveries, CURATED_COLUMNS, "equal"), (versions, ["trade_id", "version"], "chosen"), (trades, ["trade_id"], "known")):
+        same = [F.col(c).eqNullSafe(F.col(f"{label}_{c}")) for c in columns]
+        rows = rows.join(paired(other, columns, label), same, "left")
+    status = F.when(F.col("equal").isNotNull(), "TRACED").when(F.col("chosen").isNotNull(), "VALUES_DIFFER")
+    status = status.when(F.col("known").isNotNull(), "VERSION_NOT_LANDED").otherwise("TRADE_NOT_LANDED")
+    differs = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"chosen.{c}")), F.lit(c)) for c in CURATED_COLUMNS)))
+    return rows.select(
+        "trade_id", "version", status.alias("status"), F.col("equal.first.source_file").alias("source_file"), F.col("equal.first.landed_at").alias("landed_at"),
+        F.when(status == "VALUES_DIFFER", differs).alias("differs"),
+    )

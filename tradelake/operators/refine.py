@@ -111,12 +111,13 @@ def refine(
     return silver, rejected(typed, rules, null_policy)
 
 
-def conform(silver: DataFrame) -> DataFrame:
+def conform(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Narrow silver to the nine curated columns and their stored types.
 
     Notional is rounded half up to 6 places (NULL if it does not fit
     decimal(28,6)); ``executed_at`` is truncated, never rounded, to whole
-    milliseconds, so a trade cannot move to the next day.
+    milliseconds, so a trade cannot move to the next day. Columns named in ``keep``
+    follow unchanged.
     """
     return silver.select(
         *[
@@ -126,7 +127,8 @@ def conform(silver: DataFrame) -> DataFrame:
             if c == "executed_at"
             else F.col(c)
             for c in CURATED_COLUMNS
-        ]
+        ],
+        *keep,
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.operators.graph import impacted_by_each
+from tradelake.operators.graph import impacted_by_each, schedule
 from tradelake.operators.refine import latest
 
 RUN_COLUMNS = ["run_id", "job_name", "status", "attempt", "started_at", "completed_at", "error_message"]
@@ -54,3 +54,15 @@ def failed_run_impact(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(failed_job, impacted_job, hops) for each defined job whose latest run failed."""
     failed = latest_runs(runs).where(F.col("status") == "Failed").select(F.col("job_name").alias("name"))
     return impacted_by_each(nodes, failed)
+
+
+def forecast_completion(runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(name, start_seconds, finish_seconds) of each job in a full run that begins at second 0.
+
+    A job takes its mean duration in ``run_stats`` (0 if it has none) and starts when the
+    last of its dependencies finishes; any number of jobs run at once. Jobs on a
+    dependency cycle or below one never start and are left out.
+    """
+    durations = run_stats(runs).select(F.col("job_name").alias("node"), F.col("avg_duration_seconds").alias("seconds"))
+    planned = schedule(nodes, durations)
+    return planned.select(F.col("node").alias("name"), F.col("start").alias("start_seconds"), F.col("finish").alias("finish_seconds"))

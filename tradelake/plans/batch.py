@@ -17,18 +17,20 @@ Each step reads what the previous one wrote, as separate jobs would.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.dates import as_instant
-from tradelake.operators.merge import merge_versioned
+from tradelake.functions.dates import as_instant, between_instants, day_bounds, utc_date
+from tradelake.operators.merge import merge_versioned, updates
 from tradelake.operators.reconcile import desk_summary, reconcile
-from tradelake.operators.refine import conform, normalize, refine, violations
+from tradelake.operators.refine import conform, latest, normalize, refine, violations
 from tradelake.operators.reporting import daily_rollup, star_schema
-from tradelake.schemas import CORRUPT_COLUMN, TRADE_FIELDS
+from tradelake.schemas import CORRUPT_COLUMN, CURATED_COLUMNS, TIE_ORDER, TRADE_FIELDS
 from tradelake.sources.landing import misread_lines, read_landing, with_lineage
 from tradelake.sources.snapshots import SnapshotStore
 from tradelake.sources.tables import (
@@ -42,6 +44,8 @@ from tradelake.sources.tables import (
     write_table,
 )
 
+log = logging.getLogger(__name__)
+
 # Silver, staging and curated snapshots are all bucketed on the trade key with the same
 # bucket count, so the chain from silver to the merge runs without shuffling them.
 TRADE_KEY = "trade_id"
@@ -219,19 +223,24 @@ def publish(
 ) -> DataFrame:
     """Apply one staged batch to the current curated snapshot and make the result current.
 
-    Refuses (``ContractViolation``, nothing written) a batch that breaks the
+    Refuses (``ContractViolation``, no snapshot written) a batch that breaks the
     curated constraints. Otherwise writes the merged table as the batch's
     snapshot and commits it; a batch already committed is not applied again.
-    ``initial`` is the curated table to start from when the store is empty.
+    ``initial`` is the curated table to start from when the store is empty. The
+    batch's rows are kept beside the snapshots, so that ``withdraw`` can leave them out.
     """
-    done = store.find(batch_id)
-    if done is not None:
-        return store.read(done)
+    if store.find(batch_id) is not None:
+        return store.read(store.current())
     broken = violations(staged)
     if not broken.isEmpty():
         sample = [tuple(r) for r in broken.limit(5).collect()]
         raise ContractViolation(f"batch {batch_id} breaks curated constraints, e.g. {sample}")
-    return store.read(upsert_snapshot(store, staged, batch_id, now, initial, buckets))
+    write_table(staged.select(*CURATED_COLUMNS), _accepted_batch(store, batch_id))
+    return store.read(upsert_snapshot(store, staged, batch_id, now, initial, buckets, count=True))
+
+
+def _accepted_batch(store: SnapshotStore, batch_id: str) -> str:
+    return f"{store.root}/batches/{batch_id}"
 
 
 def upsert_snapshot(
@@ -242,6 +251,7 @@ def upsert_snapshot(
     initial: DataFrame | None = None,
     buckets: int | None = None,
     key: str = "trade_id",
+    count: bool = False,
 ):
     """Merge ``staged`` into the current snapshot (or ``initial``), write it bucketed on ``key``, commit it.
 
@@ -250,9 +260,11 @@ def upsert_snapshot(
     merged rows then already sit in their buckets and are written without
     another shuffle. The bucket count is at least the session's shuffle
     partitions: with fewer buckets Spark would shuffle the stored side too.
+    ``count`` adds to the commit how many rows the snapshot has and how many
+    the merge inserted and updated.
     """
     spark = staged.sparkSession
-    buckets = max(buckets or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(buckets or 0, shuffle_partitions(spark))
     current = store.current()
     if current is not None:
         target = store.read(current)
@@ -261,8 +273,63 @@ def upsert_snapshot(
     else:
         raise ValueError("no current curated snapshot and no initial table given")
     aligned = current is not None and current.bucket_by == key and current.buckets == buckets
-    merged = merge_versioned(target, staged, as_instant(now))
-    return store.write_and_commit(merged, batch_id, key, buckets, aligned)
+    written = store.write(merge_versioned(target, staged, as_instant(now)), batch_id, key, buckets, aligned)
+    facts = {}
+    if count:
+        rows = store.read(written).count()
+        facts = {"rows": rows, "inserted": rows - target.count(), "updated": updates(target, staged).count()}
+    return store.commit(batch_id, written.path, key, buckets, **facts)
+
+
+def withdraw(store: SnapshotStore, batch_id: str, now: dt.datetime | str, initial: DataFrame) -> DataFrame:
+    """Make the curated table current as if ``batch_id`` had never been published; returns it.
+
+    The batches published since are merged again, in their order, into the snapshot from
+    before the withdrawn one (``initial`` if there was none). A batch that was never
+    accepted, or is withdrawn already, changes nothing.
+    """
+    commits = store.commits()
+    published = {c.batch_id: c for c in commits if c.withdrawn is None}
+    gone = {c.withdrawn for c in commits} - {None}
+    if batch_id not in published or batch_id in gone:
+        return store.read(commits[-1]) if commits else initial
+    gone.add(batch_id)
+    # The last snapshot that no withdrawn batch has touched.
+    first = min(published[b].seq for b in gone)
+    before = [c for c in commits if c.seq < first]
+    target = store.read(before[-1]) if before else initial
+    later = [c for c in published.values() if c.seq >= first]
+    batches = [
+        store.spark.read.parquet(_accepted_batch(store, c.batch_id)).where(F.lit(c.batch_id not in gone)).withColumn("earliest", F.lit(-c.seq)) for c in later
+    ]
+    # Merged one by one, the first row with the highest version would win.
+    rows = latest(reduce(DataFrame.unionByName, batches), (TRADE_KEY,), ("version", "earliest", *TIE_ORDER[1:])).drop("earliest")
+    merged = merge_versioned(target, rows, as_instant(now))
+    written = store.write(merged, f"{batch_id}-withdrawn", TRADE_KEY, shuffle_partitions(store.spark))
+    return store.read(store.commit(written.batch_id, written.path, written.bucket_by, written.buckets, withdrawn=batch_id))
+
+
+def publish_by_day(spark: SparkSession, lake: Lake, now: dt.datetime | str, initial: DataFrame) -> list[str]:
+    """Publish what landed on each UTC date as a batch of its own, in date order; returns the refused batch ids.
+
+    A batch is named by its date. One that is committed already is not refined again; one
+    that breaks the curated constraints is left out, and later ones go on.
+    """
+    landed = read_bronze(spark, lake)
+    store = SnapshotStore(spark, lake.curated)
+    done, refused = {c.batch_id for c in store.commits()}, []
+    for day in sorted(r["day"] for r in landed.select(utc_date("landed_at").alias("day")).distinct().collect()):
+        batch_id = day.isoformat()
+        if batch_id in done:
+            continue
+        silver, _ = refine(normalize(landed.where(between_instants("landed_at", *day_bounds(day)))))
+        write_staging(conform(silver), lake)
+        try:
+            publish(read_staging(spark, lake), store, batch_id, now, initial)
+        except ContractViolation as problem:
+            log.warning("%s", problem)
+            refused.append(batch_id)
+    return refused
 
 
 def merge_staging(
