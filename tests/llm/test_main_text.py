@@ -26,12 +26,12 @@ def test_pages_without_an_article_element():
 
 def test_odd_pages(spark):
     pages = [(1, "u", None), (1, "u", None), (2, None, ""), (3, "u", "just text, no tags"), (4, "u", "<p>a < b & c</p><p"), (5, "u", "<script>endless"), (None, "u", '<div class="x>y">in</div>')]
-    pages += [(6, "u", "<div>" * 20_000 + "deep"), (7, "u", "<article><p>" + "word, " * 50_000 + "</p></article>"), (8, "u", '<a "' * 20_000)]
+    pages += [(6, "u", "<div>" * 20_000 + "deep"), (7, "u", "<article><p>" + "word, " * 50_000 + "</p></article>"), (8, "u", '<a "' * 20_000), (9, "u", "<center>" * 20_000 + "low" + "</nothing>" * 20_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "'clash' as text")
     out = extract_main_text(frame)
     assert out.columns == ["page_id", "url", "text", "n_chars"]
     got = {r.page_id: r.text for r in out.collect()}
     assert out.count() == len(pages) and all(r.n_chars == len(r.text) for r in out.collect())
     assert got[1] == got[2] == got[5] == "" and got[3] == "just text, no tags" and got[4].startswith("a < b & c") and got[None] == "in"
-    assert got[6] == "deep" and got[7] == ("word, " * 50_000).strip()
+    assert got[6] == "deep" and got[9] == "low" and got[7] == ("word, " * 50_000).strip()
     assert extract_main_text(frame.where("false")).count() == 0

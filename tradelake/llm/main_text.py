@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ class _Page:
         self.tag, self.parent, self.out = ["html"], [0], [False]
         self.pieces: list[tuple[int, str, bool]] = []  # block, text, within a link
         self.links = [0]
+        self.opened: dict[str, list[int]] = defaultdict(list)  # open elements by tag, the innermost last
         at, node, link = 0, 0, False
         length, last = len(page), page.rfind(">") + 1  # past the last end of a tag, "<" is text
         while at < length:
@@ -105,16 +107,19 @@ class _Page:
         self.parent.append(parent)
         self.out.append(out)
         self.links.append(0)
+        self.opened[tag].append(len(self.tag) - 1)
         return len(self.tag) - 1
 
     def _close(self, node: int, tags: set[str], within: set[str]) -> int:
         """The parent of the nearest open element with one of ``tags``; ``node`` if there is none before ``within``."""
-        at = node
-        while at and self.tag[at] not in tags:
-            if self.tag[at] in within:
-                return node
-            at = self.parent[at]
-        return self.parent[at] if at else node
+        # Elements are numbered in page order, so the nearest open one has the highest number.
+        nearest, boundary = (max((self.opened[tag][-1] for tag in names if self.opened[tag]), default=0) for names in (tags, within))
+        if not nearest or boundary > nearest:
+            return node
+        while node >= nearest:
+            self.opened[self.tag[node]].pop()
+            node = self.parent[node]
+        return node
 
     def _measure(self) -> None:
         """Points of every block, and the characters and linked characters below it."""
