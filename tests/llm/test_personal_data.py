@@ -42,7 +42,7 @@ def test_terms_that_give_an_entity_away_are_found(spark):
     rows += [(10 + i, filler(60)) for i in range(150)]
     copied = f"{filler(20)} Unusual 10.1.2.3 {filler(20)}"  # copies of one text prove nothing
     rows += [(200 + i, copied) for i in range(9)]
-    rows += [(300, None), (301, ""), (None, "write to x@y.org now"), (302, "z, " * 100_000), (0, rows[0][1])]
+    rows += [(300, None), (301, ""), (None, "write to x@y.org now"), (302, "z, " * 100_000), (303, " ".join(f"inhouse 10.9.9.9 turn{i}" for i in range(20_000))), (0, rows[0][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'own' as terms", "2 as base")
     found = find_personal_data(docs)
     got = [(r.doc_id, r.spans, r.n) for r in found.select("doc_id", span_text("terms").alias("spans"), span_text("base").alias("n")).collect()]

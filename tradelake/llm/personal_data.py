@@ -12,6 +12,8 @@ their kind, those above a higher one removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -76,11 +78,19 @@ def _nearby(text: str, found: list[tuple[int, int, int]], window: int) -> list[t
     """(entity, term, context, first, start, end) of the ``window`` terms on either side of each entity."""
     rows, seen = [], set()
     reach = 40 * window
+    starts = [start for start, _, _ in found]
+    ends = list(accumulate((end for _, _, end in found), max))  # the last end of the entities so far
+
+    def free(m: re.Match) -> bool:
+        """Whether a term lies outside all entities."""
+        before = bisect_left(starts, m.end())
+        return not before or ends[before - 1] <= m.start()
+
     for start, _, end in found:
         low, high = max(0, start - reach), end + reach
         before = [m for m in TERM.finditer(text, low, start) if m.start() > low or not low][-window:]
         after = [m for m in TERM.finditer(text, end, high) if m.end() < high][:window]
-        terms = [m for m in before + after if not any(s < m.end() and m.start() < e for s, _, e in found)]
+        terms = [m for m in before + after if free(m)]
         entity, context = _hash(text[start:end]), _hash(" ".join(m[0] for m in terms).lower())
         for m in terms:
             term = _hash(m[0].lower())
@@ -100,7 +110,8 @@ def find_personal_data(
     ``base`` and ``terms`` are arrays of (start, rank, end), in code points; ranks
     count KINDS, then 4 for a term to generalise and 5 for one to remove. Terms are
     looked for within ``window`` terms of an entity. They must occur with it in
-    ``min_contexts`` different surroundings, so that copies of one text prove nothing.
+    different surroundings in ``min_contexts`` documents, so that neither copies of one
+    text nor repetition within it prove anything.
     Frequencies are counted over all rows. A null text is an empty one; a repeated row
     is returned as often as it comes.
     """
@@ -115,7 +126,7 @@ def find_personal_data(
 
     found = stored(with_text_columns(docs, "text", FOUND, start, keep_text=False), "personal-data")
     near = found.select("doc_id", "text_hash", F.explode("near").alias("near")).select("doc_id", "text_hash", "near.*")
-    together = near.groupBy("entity", "term").agg(F.count_if("first").alias("together"), F.count_distinct("context").alias("contexts"))
+    together = near.groupBy("entity", "term").agg(F.count_if("first").alias("together"), F.count_distinct(F.when(F.col("first"), F.col("context"))).alias("contexts"))
     together = together.where(F.col("contexts") >= min_contexts)
     holders = found.select(F.explode(F.array_distinct(F.transform("base", lambda b: b["entity"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
