@@ -372,18 +372,20 @@ def refresh_reporting_model(spark: SparkSession, lake: Lake, instruments: DataFr
     return paths
 
 
-def refresh_gold_dates(spark: SparkSession, gold_path: str, before: DataFrame, after: DataFrame) -> list:
+def refresh_gold_dates(spark: SparkSession, gold_path: str, before: DataFrame, after: DataFrame, trades: DataFrame | None = None) -> list:
     """Rewrite only the gold dates touched by a change of silver, and return them.
 
     A date is touched when some trade's silver row enters, leaves or changes
     on it; a moved trade touches both its old and new date. Dates with rows
     are replaced by a dynamic partition overwrite; dates left without trades
     are emptied by an explicit ``INSERT OVERWRITE`` of that partition. The set
-    of touched dates is bounded by the calendar, so it is collected.
+    of touched dates is bounded by the calendar, so it is collected. With ``trades``,
+    the ids (``trade_id``) that may have changed, only their rows are compared.
     """
-    cols = [c for c in after.columns]
-    b = before.select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    a = after.select(*[F.col(c).alias(f"a_{c}") for c in cols])
+    cols = after.columns
+    old, new = (df if trades is None else df.join(trades, TRADE_KEY, "left_semi") for df in (before, after))
+    b = old.select(*[F.col(c).alias(f"b_{c}") for c in cols])
+    a = new.select(*[F.col(c).alias(f"a_{c}") for c in cols])
     same = None
     for c in cols:
         term = F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
