@@ -114,7 +114,8 @@ def test_named_tables_and_target_key_uniqueness(spark, tmp_path):
     assert [tuple(r) for r in violations(rows, unique_key=True).collect()] == [("A", "trade_id", "duplicate_key")]
 
 
-def test_silver_to_curated_chain_runs_without_shuffling_stored_tables(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [None, 12])
+def test_silver_to_curated_chain_runs_without_shuffling_stored_tables(spark, tmp_path, buckets):
     import json
 
     from conftest import write_lines
@@ -129,19 +130,24 @@ def test_silver_to_curated_chain_runs_without_shuffling_stored_tables(spark, tmp
     ]
     landing = str(tmp_path / "landing")
     write_lines(landing, "landing/trades/2026-07-01/a.jsonl", lines, 1782900000)
-    lake = batch.Lake(str(tmp_path / "lake"))
+    lake = batch.Lake(str(tmp_path / "lake"), buckets=buckets)
     counts = batch.run_batch(spark, landing, lake, "b1")
     assert counts["silver"] == 40
+    assert tables.bucket_spec(spark, lake.silver) == ("trade_id", buckets or 8)
     batch.stage(spark, lake)
     store = SnapshotStore(spark, lake.curated)
     initial = spark.createDataFrame([staged_row("T1", 1)], STAGED).withColumn("updated_at", F.lit(dt.datetime(2024, 1, 1)))
-    batch.publish(batch.read_staging(spark, lake), store, "b1", NOW, initial=initial)
+    batch.publish(batch.read_staging(spark, lake), store, "b1", NOW, initial=initial, buckets=buckets)
     plan = explained(merge_versioned(store.read(store.current()), batch.read_staging(spark, lake), NOW), "simple")
     assert "Exchange" not in plan
+    batch.publish(spark.createDataFrame([staged_row("T1", 9)], STAGED), store, "b2", NOW)
+    assert store.current().buckets == (buckets or 8)  # a stored table keeps its number
     clearing = spark.createDataFrame([("T1", "S", "BUY", Decimal("10"), Decimal("5"))],
                                      "trade_id string, symbol string, side string, quantity decimal(18,4), price decimal(18,6)")
     plan = explained(reconcile(batch.read_silver(spark, lake), clearing), "simple")
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(_our_key" not in plan
+    # With more buckets than shuffle partitions, the feed's sums are dealt out once more to meet them.
+    assert plan.count("Exchange hashpartitioning") == (2 if buckets else 1)
 
 
 def test_jdbc_export_truncates_instead_of_recreating():

@@ -41,11 +41,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", required=True)
     run.add_argument("--lake", required=True)
     run.add_argument("--batch-id", required=True)
+    run.add_argument("--buckets", type=int, help="files that the tables stored by trade are divided into")
     run.add_argument("--arrival-folders", action="store_true")
 
     pub = commands.add_parser("publish", help="merge the lake's silver into the curated snapshot store")
     pub.add_argument("--lake", required=True)
     pub.add_argument("--batch-id", required=True)
+    pub.add_argument("--buckets", type=int, help="files that the tables stored by trade are divided into")
     pub.add_argument("--curated", required=True, help="curated table to start from when the store is empty")
     pub.add_argument("--now")
 
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--landing", required=True)
     day.add_argument("--lake", required=True)
     day.add_argument("--batch-id", required=True)
+    day.add_argument("--buckets", type=int, help="files that the tables stored by trade are divided into")
     day.add_argument("--curated", required=True)
     day.add_argument("--clearing", required=True)
     day.add_argument("--now")
@@ -74,21 +77,21 @@ def main(argv: list[str] | None = None) -> int:
     spark = session.configure(SparkSession.builder.appName(f"tradelake-{args.command}").getOrCreate())
     result: dict = {"command": args.command}
     if args.command == "batch":
-        lake = batch.Lake(args.lake)
+        lake = batch.Lake(args.lake, buckets=args.buckets)
         result["rows"] = batch.run_batch(spark, args.landing, lake, args.batch_id, arrival_folders=args.arrival_folders)
     elif args.command == "publish":
-        lake = batch.Lake(args.lake)
+        lake = batch.Lake(args.lake, buckets=args.buckets)
         batch.stage(spark, lake)
         store = SnapshotStore(spark, lake.curated)
         staged = batch.read_staging(spark, lake)
-        published = batch.publish(staged, store, args.batch_id, _now(args.now), initial=spark.read.parquet(args.curated))
+        published = batch.publish(staged, store, args.batch_id, _now(args.now), initial=spark.read.parquet(args.curated), buckets=lake.buckets)
         result["curated_rows"] = published.count()
         result["snapshot"] = store.current().path
     elif args.command == "daily":
         log = daily_run(
             spark,
             args.landing,
-            batch.Lake(args.lake),
+            batch.Lake(args.lake, buckets=args.buckets),
             spark.read.parquet(args.curated),
             spark.read.parquet(args.clearing),
             _now(args.now),

@@ -64,14 +64,24 @@ class ContractViolation(ValueError):
 
 @dataclass(frozen=True)
 class Lake:
-    """Paths of the layers under ``root``; ``bronze_path`` points at a bronze table kept elsewhere."""
+    """Paths of the layers under ``root``; ``bronze_path`` points at a bronze table kept elsewhere.
+
+    ``buckets`` is the number of files that silver, staging and the curated table are
+    divided into by trade. It fixes the size of a file whatever session writes it; without
+    it, and where it is lower, the session's shuffle partitions count.
+    """
 
     root: str
     bronze_path: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "root", self.root.rstrip("/"))
 
+    def bucket_count(self, spark: SparkSession) -> int:
+        """Buckets of the tables that are stored by trade."""
+        return max(self.buckets or 0, shuffle_partitions(spark))
+
     @property
     def bronze(self) -> str:
         return self.bronze_path or f"{self.root}/bronze"
@@ -142,19 +152,22 @@ def transform(spark: SparkSession, lake: Lake, batch_id: str) -> dict[str, int]:
 
     Bronze is scanned twice (once per output), reading only the columns each
     needs, rather than caching the whole layer. Silver leaves the latest-version
-    window hash-partitioned on the trade key; partition coalescing is held off
-    for that one write so the partitions are exactly the buckets, and silver is
-    stored bucketed on the key without another shuffle.
+    window hash-partitioned on the trade key; for that one write the shuffle is
+    given as many partitions as there are buckets and coalescing is held off, so
+    silver is stored bucketed on the key without another shuffle.
     """
     typed = normalize(read_bronze(spark, lake))
     silver, rejected_rows = refine(typed)
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
+    buckets = lake.bucket_count(spark)
+    held = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(buckets)}
+    previous = {setting: spark.conf.get(setting) for setting in held}
     try:
-        silver_rows = write_bucketed(silver, lake.silver, TRADE_KEY, shuffle_partitions(spark), aligned=True)
+        for setting, value in held.items():
+            spark.conf.set(setting, value)
+        silver_rows = write_bucketed(silver, lake.silver, TRADE_KEY, buckets, aligned=True)
     finally:
-        spark.conf.set(setting, previous)
+        for setting, value in previous.items():
+            spark.conf.set(setting, value)
     table = write_quarantine(rejected_rows, lake, batch_id)
     quarantined = spark.table(table).where(F.col("batch_id") == batch_id).count()
     return {"silver": silver_rows, "quarantine": quarantined}
@@ -177,7 +190,7 @@ def read_staging(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def write_staging(df: DataFrame, lake: Lake, aligned: bool = False) -> int:
     """Replace the staged batch, bucketed on the trade key."""
-    return write_bucketed(df, lake.staging, TRADE_KEY, shuffle_partitions(df.sparkSession), aligned)
+    return write_bucketed(df, lake.staging, TRADE_KEY, lake.bucket_count(df.sparkSession), aligned)
 
 
 def load_gold(spark: SparkSession, lake: Lake) -> int:
@@ -258,14 +271,15 @@ def upsert_snapshot(
     Snapshots are bucketed on the key, so from the second batch on the merge
     reads the stored table in place and shuffles only the staged rows; the
     merged rows then already sit in their buckets and are written without
-    another shuffle. The bucket count is at least the session's shuffle
-    partitions: with fewer buckets Spark would shuffle the stored side too.
+    another shuffle. A store never gets fewer buckets than it has. Their number is
+    at least the session's shuffle partitions: with fewer, Spark would shuffle the
+    stored side too.
     ``count`` adds to the commit how many rows the snapshot has and how many
     the merge inserted and updated.
     """
     spark = staged.sparkSession
-    buckets = max(buckets or 0, shuffle_partitions(spark))
     current = store.current()
+    buckets = max(buckets or 0, (current and current.buckets) or 0, shuffle_partitions(spark))
     if current is not None:
         target = store.read(current)
     elif initial is not None:
@@ -305,7 +319,8 @@ def withdraw(store: SnapshotStore, batch_id: str, now: dt.datetime | str, initia
     # Merged one by one, the first row with the highest version would win.
     rows = latest(reduce(DataFrame.unionByName, batches), (TRADE_KEY,), ("version", "earliest", *TIE_ORDER[1:])).drop("earliest")
     merged = merge_versioned(target, rows, as_instant(now))
-    written = store.write(merged, f"{batch_id}-withdrawn", TRADE_KEY, shuffle_partitions(store.spark))
+    buckets = max(shuffle_partitions(store.spark), *(c.buckets or 0 for c in later))
+    written = store.write(merged, f"{batch_id}-withdrawn", TRADE_KEY, buckets)
     return store.read(store.commit(written.batch_id, written.path, written.bucket_by, written.buckets, withdrawn=batch_id))
 
 
@@ -325,7 +340,7 @@ def publish_by_day(spark: SparkSession, lake: Lake, now: dt.datetime | str, init
         silver, _ = refine(normalize(landed.where(between_instants("landed_at", *day_bounds(day)))))
         write_staging(conform(silver), lake)
         try:
-            publish(read_staging(spark, lake), store, batch_id, now, initial)
+            publish(read_staging(spark, lake), store, batch_id, now, initial, lake.buckets)
         except ContractViolation as problem:
             log.warning("%s", problem)
             refused.append(batch_id)
@@ -349,7 +364,7 @@ def stage(spark: SparkSession, lake: Lake) -> int:
     staging table is written bucket by bucket without a shuffle.
     """
     spec = bucket_spec(spark, lake.silver)
-    aligned = spec == (TRADE_KEY, shuffle_partitions(spark))
+    aligned = spec == (TRADE_KEY, lake.bucket_count(spark))
     return write_staging(conform(read_silver(spark, lake)), lake, aligned)
 
 

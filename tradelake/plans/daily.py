@@ -70,7 +70,7 @@ def daily_run(
     def load():
         load_gold(spark, lake)
         stage(spark, lake)
-        publish(read_staging(spark, lake), store, batch_id, run_at, initial=curated)
+        publish(read_staging(spark, lake), store, batch_id, run_at, initial=curated, buckets=lake.buckets)
 
     actions = {
         "ingest": lambda: ingest(spark, landing_root, lake, run_at, arrival_folders),
