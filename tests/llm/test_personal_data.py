@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from tradelake.llm.personal_data import KINDS, entities, find_personal_data, sanitise, span_text
 
@@ -62,3 +63,19 @@ def test_terms_that_give_an_entity_away_are_found(spark):
     assert texts[None] == "write to [EMAIL] now" and texts[300] is None and texts[20] == dict(rows)[20]
     assert texts[200] == copied.replace("10.1.2.3", "[IP]")
     assert sanitise(docs.where("false")).count() == 0
+
+
+def test_disclosing_terms_are_marked_far_from_the_entity_and_without_it(spark):
+    rng = random.Random(13)
+
+    def filler(n):
+        return " ".join(f"word{rng.randint(0, 39)}" for _ in range(n))
+
+    rows = [(i, f"{filler(20)} \u0130zorblatt +1 (222) 333-4444 {filler(20)}") for i in range(12)]
+    rows += [(20, f"{rows[0][1]} \u0130zorblatt {filler(9)} \u0130ZORBLATT"), (21, f"{filler(30)}, \u0130zorblatt. {filler(9)}"), (None, "\u0130zorblatt"), (None, "\u0130zorblatt")]
+    rows += [(100 + i, filler(40)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_personal_data(docs).select("doc_id", "terms").collect()
+    assert len(found) == len(rows)
+    assert Counter((r.doc_id, len(r.terms)) for r in found if r.terms) == Counter([*((i, 1) for i in range(12)), (20, 3), (21, 1), (None, 1), (None, 1)])
+    assert not any("zorblatt" in r.text.lower() for r in sanitise(docs).collect())

@@ -6,20 +6,22 @@ when it hardly occurs elsewhere. How much of an entity e a term t discloses is t
 pointwise mutual information over the corpus, as a share of the entity's own
 information: PMI(e; t) / -log p(e). It is 1 if the term never occurs without the
 entity, and about 0 for common words. Terms above one threshold are generalised to
-their kind, those above a higher one removed.
+their kind, those above a higher one removed, wherever they stand: a name gives its
+phone number away in texts without the number, too.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 from itertools import accumulate
 
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tradelake.llm.columns import stored, with_text_columns
 
@@ -74,18 +76,23 @@ def _hash(value: str) -> int:
     return number - (1 << 64) if number >> 63 else number
 
 
-def _nearby(text: str, found: list[tuple[int, int, int]], window: int) -> list[tuple]:
-    """(entity, term, context, first, start, end) of the ``window`` terms on either side of each entity."""
-    rows, seen = [], set()
-    reach = 40 * window
+def _outside(found: list[tuple[int, int, int]]) -> Callable[[re.Match], bool]:
+    """Tells whether a term lies outside all entities."""
     starts = [start for start, _, _ in found]
     ends = list(accumulate((end for _, _, end in found), max))  # the last end of the entities so far
 
     def free(m: re.Match) -> bool:
-        """Whether a term lies outside all entities."""
         before = bisect_left(starts, m.end())
         return not before or ends[before - 1] <= m.start()
 
+    return free
+
+
+def _nearby(text: str, found: list[tuple[int, int, int]], window: int) -> list[tuple]:
+    """(entity, term, context, first) of the ``window`` terms on either side of each entity."""
+    rows, seen = [], set()
+    reach = 40 * window
+    free = _outside(found)
     for start, _, end in found:
         low, high = max(0, start - reach), end + reach
         before = [m for m in TERM.finditer(text, low, start) if m.start() > low or not low][-window:]
@@ -94,12 +101,26 @@ def _nearby(text: str, found: list[tuple[int, int, int]], window: int) -> list[t
         entity, context = _hash(text[start:end]), _hash(" ".join(m[0] for m in terms).lower())
         for m in terms:
             term = _hash(m[0].lower())
-            rows.append((entity, term, context, (entity, term) not in seen, m.start(), m.end()))
+            rows.append((entity, term, context, (entity, term) not in seen))
             seen.add((entity, term))
     return rows
 
 
-FOUND = "base array<struct<start:int,rank:int,end:int,entity:bigint>>, near array<struct<entity:bigint,term:bigint,context:bigint,first:boolean,start:int,end:int>>"
+FOUND = "base array<struct<start:int,rank:int,end:int,entity:bigint>>, near array<struct<entity:bigint,term:bigint,context:bigint,first:boolean>>"
+SPANS = ArrayType(StructType([StructField(name, IntegerType()) for name in ("start", "rank", "end")]))
+
+
+@F.pandas_udf(SPANS)
+def _places(text: pd.Series, disclosing: pd.Series) -> pd.Series:
+    """(start, rank, end) of every occurrence of the disclosing terms, given as (term, rank), outside all entities."""
+
+    def places(value: str, terms) -> list[dict]:
+        ranks = {t["term"]: t["rank"] for t in terms}
+        free = _outside(entities(value))
+        found = ((m, ranks.get(_hash(m[0].lower()))) for m in TERM.finditer(value))
+        return [{"start": m.start(), "rank": rank, "end": m.end()} for m, rank in found if rank and free(m)]
+
+    return pd.Series([places(v, t) for v, t in zip(text, disclosing, strict=True)], dtype=object)
 
 
 def find_personal_data(
@@ -108,10 +129,11 @@ def find_personal_data(
     """(doc_id, text_hash, base, terms) for every row: personal data found by form, and the terms that disclose it.
 
     ``base`` and ``terms`` are arrays of (start, rank, end), in code points; ranks
-    count KINDS, then 4 for a term to generalise and 5 for one to remove. Terms are
-    looked for within ``window`` terms of an entity. They must occur with it in
-    different surroundings in ``min_contexts`` documents, so that neither copies of one
-    text nor repetition within it prove anything.
+    count KINDS, then 4 for a term to generalise and 5 for one to remove. What a term
+    discloses is judged by its occurrences within ``window`` terms of an entity. They must
+    have different surroundings in ``min_contexts`` documents, so that neither copies of
+    one text nor repetition within it prove anything. A term that discloses an entity is
+    then listed wherever it stands, in every text, with or without the entity.
     Frequencies are counted over all rows. A null text is an empty one; a repeated row
     is returned as often as it comes.
     """
@@ -125,21 +147,25 @@ def find_personal_data(
         return scan
 
     found = stored(with_text_columns(docs, "text", FOUND, start, keep_text=False), "personal-data")
-    near = found.select("doc_id", "text_hash", F.explode("near").alias("near")).select("doc_id", "text_hash", "near.*")
+    near = found.select(F.explode("near").alias("near")).select("near.*")
     together = near.groupBy("entity", "term").agg(F.count_if("first").alias("together"), F.count_distinct(F.when(F.col("first"), F.col("context"))).alias("contexts"))
     together = together.where(F.col("contexts") >= min_contexts)
     holders = found.select(F.explode(F.array_distinct(F.transform("base", lambda b: b["entity"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    holding = docs.select(F.explode(terms).alias("term")).groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("with_term"))
+    # Cut first, then lowered: a few capitals become a letter and a mark, which would split the term.
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), lambda t: F.xxhash64(F.lower(t))))
+    held = docs.select("doc_id", "text_hash", F.explode(terms).alias("term"))
+    holding = held.groupBy("term").agg(F.count("*").alias("with_term"))
     # PMI(e; t) / -log p(e), with an entity that every document holds disclosed by nothing.
     share = 1 - F.try_divide(F.log(F.greatest(F.col("with_term") / F.col("together"), F.lit(1.0))), F.log(F.lit(found.count()) / F.col("with_entity")))
     disclosing = together.join(holders, "entity").join(holding, "term").where(share >= generalise_from)
-    disclosing = disclosing.select("entity", "term", F.when(share >= remove_from, 5).otherwise(4).alias("rank"))
-    marked = near.join(disclosing, ["entity", "term"]).groupBy("doc_id", "text_hash", "start", "end").agg(F.max("rank").alias("rank"))
-    marked = marked.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end"))).alias("terms"))
+    disclosing = stored(disclosing.groupBy("term").agg(F.max(F.when(share >= remove_from, 5).otherwise(4)).alias("rank")), "disclosing-terms")
+
+    hits = held.join(disclosing, "term").groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.collect_set(F.struct("term", "rank")).alias("hits"))
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text"))
+    marked = docs.join(hits, same).dropDuplicates(["of", "of_text"]).select("of", "of_text", _places("text", "hits").alias("terms"))
     base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["rank"].alias("rank"), b["end"].alias("end")))
-    rows = found.join(marked, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left")
-    return rows.select("doc_id", "text_hash", base.alias("base"), F.coalesce("terms", F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)")).alias("terms"))
+    rows = found.join(marked, same, "left")
+    return rows.select("doc_id", "text_hash", base.alias("base"), F.coalesce("terms", F.array().cast(SPANS)).alias("terms"))
 
 
 def span_text(spans):
