@@ -12,6 +12,7 @@ aggregations over the table of statistics, so no group is ever gathered in one t
 
 from __future__ import annotations
 
+import math
 from itertools import count
 from statistics import NormalDist
 
@@ -81,12 +82,11 @@ def _distance(size: int) -> Column:
     return sum((away[i] * away[j] * F.col("precision")[i * size + j] for i in range(size) for j in range(size)), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame, groups: list[str], size: int, steps: int = 3) -> DataFrame:
-    """``rows`` with ``distance``: squared Mahalanobis distance of array ``x`` within its group, to chi-square scale.
+def robust_distances(rows: DataFrame, fitting: DataFrame, groups: list[str], size: int, steps: int = 3) -> DataFrame:
+    """``rows`` with ``distance``: squared Mahalanobis distance of array ``x`` from its group, to chi-square scale.
 
-    Rows where ``fits`` is false are measured but do not shape the estimate.
+    The rows of ``fitting`` shape the estimate of the group that they name.
     """
-    fitting = rows.where("fits")
     same = [F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups]
 
     def quartile(i: int, share: float) -> Column:
@@ -119,6 +119,25 @@ def robust_distances(rows: DataFrame, groups: list[str], size: int, steps: int =
 CORE_SCALE = {5: 1.914}
 
 
+def farthest(size: int, outliers: float, texts: int | None = None) -> float:
+    """The squared distance that the share ``outliers`` of ordinary texts exceeds, by Wilson and Hilferty's approximation.
+
+    An estimate from only a few ``texts`` is itself uncertain, so the limit is then that
+    of the F distribution; it is infinite where no distance is that unlikely.
+    """
+    z, a = NormalDist().inv_cdf(1 - outliers), 2 / (9 * size)
+    if texts is None:
+        return size * (1 - a + z * a**0.5) ** 3
+    if texts <= size:
+        return math.inf
+    b = 2 / (9 * (texts - size))
+    below = (1 - b) ** 2 - z * z * b
+    if below <= 0:
+        return math.inf
+    root = ((1 - a) * (1 - b) + z * ((1 - a) ** 2 * b + (1 - b) ** 2 * a - z * z * a * b) ** 0.5) / below
+    return size * (texts**2 - 1) / (texts * (texts - size)) * root**3
+
+
 def rate_quality(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source", min_words: int = 50, most_repeated: float = 0.5, outliers: float = 1e-6, min_group: int = 200
 ) -> DataFrame:
@@ -126,10 +145,11 @@ def rate_quality(
 
     A text fails the base rules with fewer than ``min_words`` words, or if more than the
     share ``most_repeated`` of its words lies in repeated windows. Others are kept unless
-    they lie where a share of at most ``outliers`` of ordinary documents would. Sources
-    with fewer than ``min_group`` usable texts in a language are judged together by
-    language, and languages with fewer than that all together; if those are still fewer,
-    only the base rules apply. A null text has no words; null languages and sources are
+    they lie where a share of at most ``outliers`` of ordinary documents would. A source
+    with fewer than ``min_group`` usable texts in a language is judged by what is usual
+    for all usable texts of the language, and if those are fewer as well, for all of the
+    table. If even the table has fewer, the limit allows for the uncertain estimate.
+    A null text has no words; null languages and sources are
     values of their own; repeated rows are judged as often as they come.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
@@ -138,19 +158,20 @@ def rate_quality(
     x = features()
     rows = rows.withColumns({"base_failed": failed, "x": F.array(*x), "fits": ~failed})
 
-    sizes = rows.where("fits").groupBy("lang", "source").agg(F.count("*").alias("own"))
-    small = F.when(F.col("own") < min_group, F.col("own")).otherwise(0)
-    by_lang = sizes.groupBy(F.col("lang").alias("in_lang")).agg(F.sum(small).alias("rest"))
+    sizes = rows.groupBy("lang", "source").agg(F.count_if("fits").alias("own"))
+    by_lang = sizes.groupBy(F.col("lang").alias("in_lang")).agg(F.sum("own").alias("of_lang"))
     pools = sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("in_lang")))
-    # A pool is named by what its documents have in common.
-    pool = F.when(F.col("own") >= min_group, F.to_json(F.struct("lang", "source"))).when(F.col("rest") >= min_group, F.to_json(F.struct("lang"))).otherwise("all")
-    pools = stored(pools.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), pool.alias("pool"), "own"), "pools")
-    usable = pools.groupBy("pool").agg(F.sum("own").alias("members")).where(F.col("members") >= min_group).select("pool")
-    pools = pools.join(usable, "pool").drop("own")
-    rows = rows.join(pools, F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source")), "left")
-
-    rows = rows.withColumn("fits", F.col("fits") & F.col("pool").isNotNull())
-    measured = robust_distances(rows.drop("in_lang", "in_source"), ["pool"], len(x))
-    most = len(x) * (1 - 2 / (9 * len(x)) + NormalDist().inv_cdf(1 - outliers) * (2 / (9 * len(x))) ** 0.5) ** 3
+    # A pool is named by what its documents have in common; the names are those of ever wider ones.
+    names = [F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")]
+    pool = F.when(F.col("own") >= min_group, names[0]).when(F.col("of_lang") >= min_group, names[1]).otherwise(names[2])
+    pools = stored(pools.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), "own", pool.alias("pool"), F.array(*names).alias("member_of")), "pools")
+    same = F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source"))
+
+    # A text shapes every estimate around it that judges any group, also if its own source has one for itself.
+    shaped = pools.select("in_lang", "in_source", F.explode("member_of").alias("pool")).join(pools.select("pool").distinct(), "pool")
+    fitting = rows.where("fits").join(shaped, same).select("pool", "x")
+    measured = robust_distances(rows.join(pools.select("in_lang", "in_source", "pool"), same), fitting, ["pool"], len(x))
+    usable = pools.agg(F.sum("own")).first()[0] or 0
+    most = farthest(len(x), outliers, usable if usable < min_group else None)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= most, F.lit(True))
     return measured.select("doc_id", *(c.split()[0] for c in STATISTICS.split(", ")), "base_failed", "distance", kept.alias("kept"))
