@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.columns import stored
-from tradelake.llm.language import UNKNOWN, identify_language, learn_languages
+from tradelake.llm.language import LETTER, UNKNOWN, identify_language, learn_languages
 from tradelake.llm.mixing import mix_sources, mixed_texts
 from tradelake.llm.packing import pack_documents
 from tradelake.llm.personal_data import sanitise
@@ -34,8 +34,10 @@ def _further_columns_aside(docs: DataFrame, operator: Callable[[DataFrame], Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; those without text or letters go, and all if none is labelled."""
+    """Documents in one of the labelled languages, or in any if none is labelled; those without text or letters go."""
     samples = learn_languages(docs)
+    if not samples.names:
+        return docs.where(F.col("text").rlike(LETTER))
     return _further_columns_aside(docs, lambda d: identify_language(d, samples).where(F.col("lang_pred") != UNKNOWN))
 
 

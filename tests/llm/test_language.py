@@ -54,3 +54,14 @@ def test_odd_rows(spark):
     nothing = learn_languages(docs.where("false"))
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
     assert identify_language(docs.where("false"), samples).count() == 0
+
+
+def test_every_labelled_language_is_learned_from_long_and_few_texts(spark):
+    rng = random.Random(6)
+    syllables = {"aa": ["ka", "lo", "mi", "ten"], "bb": ["sch", "ung", "er", "ich"], "cc": ["owa", "zy", "prz"]}
+    rows = [(" ".join(_texts(rng, syllables["aa"], 90)), "aa") for _ in range(30)]  # each text longer than the sample
+    rows += [(_texts(rng, syllables["bb"], 1)[0], "bb")] * 300 + [("7 " * 3000 + _texts(rng, syllables["cc"], 1)[0], "cc")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    samples = learn_languages(docs, sample_chars=9_000)
+    assert samples.names == ["aa", "bb", "cc"]
+    assert all(r.lang_pred == r.lang for r in identify_language(docs, samples).collect())

@@ -26,6 +26,8 @@ from tradelake.llm.columns import with_text_columns
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
+#: A letter, in Spark's expressions.
+LETTER = r"\p{L}"
 #: Bytes of a word that are parsed as one, and words whose phrase counts a task keeps before it starts anew.
 PIECE, KEPT_WORDS = 60, 500_000
 
@@ -129,29 +131,35 @@ class _WordCosts:
         return np.stack([np.bincount(of, counter.count(columns, lengths), len(words)) for counter in self.counters], 1).astype(np.int64)
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_chars: int = 400_000) -> LanguageSamples:
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_chars: int = 400_000, excerpt_chars: int = 2_000) -> LanguageSamples:
     """Fit on a bounded sample: about ``sample_chars`` characters of labelled text, shared equally by the languages.
 
-    The sample is chosen by a hash of the text, so it is the same in every run, and
-    copies of a text count once. Rows without text or label, and single texts longer
-    than the whole sample, teach nothing. Without labelled text no language is known.
+    Each language's share is filled with its texts of lowest hash, so the sample is the
+    same in every run, and copies of a text count once. Of a long text, the
+    ``excerpt_chars`` from its first letter on are taken. Every language with a labelled
+    text that has letters is learned; without such texts no language is known.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    known = known.where(F.length("text").between(1, sample_chars))
-    sizes = {r["lang"]: r["chars"] for r in known.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()}
+    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    size = F.sum(F.least(F.length("text"), F.lit(excerpt_chars)))
+    sizes = {r["lang"]: r["chars"] for r in known.groupBy("lang").agg(size.alias("chars")).collect()}
     if not sizes:
         return LanguageSamples([], [], [])
-    each = sample_chars // len(sizes)
-    # Twice the share is asked for, as the hash decides text by text; what is over is left out below.
-    share = F.create_map(*(F.lit(x) for name, chars in sizes.items() for x in (name, min(1.0, 2 * each / chars))))
+    each = max(1, sample_chars // len(sizes))
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rows = known.where(order < share[F.col("lang")]).distinct().withColumn("order", order).collect()
-    words: dict[str, dict[str, None]] = {name: {} for name in sizes}
-    left = dict.fromkeys(sizes, each)
-    for row in sorted(rows, key=lambda r: (r["order"], r["text"])):
-        if left[row["lang"]] > 0:
-            left[row["lang"]] -= len(row["text"])
-            words[row["lang"]].update(dict.fromkeys(LETTERS.findall(row["text"].lower())))
+    excerpt = F.substring("text", F.regexp_instr("text", F.lit(LETTER)), F.lit(excerpt_chars))
+    words: dict[str, dict[str, None]] = {}
+    # Twice the share is asked for, as the hash decides text by text; languages that still fall short are asked for more.
+    shares = {name: min(1.0, 2 * each / chars) for name, chars in sizes.items()}
+    while shares:
+        share = F.create_map(*(F.lit(x) for item in shares.items() for x in item))
+        rows = known.where(order < share[F.col("lang")]).select("lang", order.alias("order"), excerpt.alias("text")).distinct().collect()
+        left = dict.fromkeys(shares, each)
+        words |= {name: {} for name in shares}
+        for row in sorted(rows, key=lambda r: (r["order"], r["text"])):
+            if left[row["lang"]] > 0:
+                left[row["lang"]] -= len(row["text"])
+                words[row["lang"]].update(dict.fromkeys(LETTERS.findall(row["text"].lower())))
+        shares = {name: min(1.0, 8 * share) for name, share in shares.items() if left[name] > 0 and share < 1}
     names = sorted(name for name in sizes if words[name])
     samples = [f" {' '.join(words[name])} ".encode() for name in names]
     return LanguageSamples(names, [suffix_automaton(s) for s in samples], [math.log2(len(s)) for s in samples])
