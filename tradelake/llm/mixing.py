@@ -90,10 +90,13 @@ def mix_sources(
     source of its own. The seed fixes the choice. Input columns with these names are
     replaced.
     """
-    shards = max(1, round(docs.count() / SHARD_ROWS))
     docs = docs.drop("size", "source_size", "target", "taken")
+    # A source has shards by its own number of documents, so that a small one is a single shard.
+    shards = F.greatest(F.lit(1), F.round(F.count("*") / SHARD_ROWS)).cast("long")
+    sources = stored(docs.groupBy(F.col(source).alias("__source")).agg(shards.alias("__shards")), "sources")
     place = F.xxhash64(F.lit(seed), F.col(doc_id), F.length(text))
-    rows = docs.withColumns({"size": word_count(text), "__place": place, "__shard": F.pmod(place, F.lit(shards)), "__source": F.col(source)})
+    rows = docs.withColumns({"size": word_count(text), "__place": place, "__of": F.col(source)})
+    rows = rows.join(sources, F.col("__of").eqNullSafe(F.col("__source"))).withColumn("__shard", F.pmod("__place", "__shards"))
     rows = rows.withColumn("__cell", _cell(F.col("__source"), F.col("__shard")))
     cells = stored(rows.groupBy(F.col("__source").alias("source"), F.col("__shard").alias("shard")).agg(F.sum("size").alias("shard_size")), "shards")
 
@@ -102,8 +105,13 @@ def mix_sources(
     targets = allot(targets, "target", blocks, [], ["source"]).withColumnRenamed("quota", "source_blocks")
     cells = cells.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     quotas = allot(cells, "shard_size", F.col("source_blocks"), ["source"], ["source", "shard"])
-    # Rounding to blocks must not lift a shard over its limit.
-    words = F.least(F.col("quota") * block_words, F.col("shard_size") * most_repeats)
+    # Rounding to blocks must not lift a shard over its limit; what is over goes to the source's shards with room.
+    most = F.col("shard_size") * most_repeats
+    of_source = Window.partitionBy("source")
+    quotas = quotas.withColumn("capped", F.least(F.col("quota") * block_words, most))
+    over = F.sum(F.col("quota") * block_words - F.col("capped")).over(of_source)
+    room_before = F.sum(most - F.col("capped")).over(of_source.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    words = F.col("capped") + F.greatest(F.lit(0), F.least(most - F.col("capped"), over - F.coalesce(room_before, F.lit(0))))
     quotas = stored(quotas.select(_cell(F.col("source"), F.col("shard")).alias("__cell"), "shard_size", "source_size", "target", words.alias("words")), "quotas")
 
     rows = rows.join(quotas, "__cell")
