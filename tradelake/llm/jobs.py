@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.language import identify_language, learn_languages
 from tradelake.llm.main_text import extract_main_text
+from tradelake.llm.manifest import build_manifest, fold, record_digest
 from tradelake.llm.mixing import mix_sources
 from tradelake.llm.nearest import top_k
+from tradelake.llm.neighbours import near_vectors
 from tradelake.llm.packing import pack_documents
 from tradelake.llm.personal_data import KINDS, find_personal_data, span_text
+from tradelake.llm.phrases import mine_phrases
 from tradelake.llm.quality import rate_quality
 from tradelake.llm.simhash import near_duplicate_groups
 from tradelake.llm.token_rows import token_rows
@@ -80,3 +83,29 @@ def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents in rows of 2,048, with the byte-pair vocabulary in the folder TOKENIZER_DIR."""
     return token_rows(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document against the manifest of all, for a copy in which half of them lost their line feeds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = record_digest(*fields, F.col("text"))
+    found = F.when(changed, record_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf)
+    manifest = build_manifest(docs.select("doc_id", "source", leaf.alias("leaf"), found.alias("found")), "source", "doc_id", "leaf")
+    proof = F.array_join(F.transform("path", lambda side: F.concat(side["left"], side["right"])), "")
+    proofs = manifest.prove().select(
+        "record.doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).cast("string").alias("root"), F.sha2(proof, 256).alias("proof_sha256"), fold(F.col("record.found"), F.col("path")).alias("folded_root")
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows found nearest to every fiftieth embedding, by cosine."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return near_vectors(vectors.where("vec_id % 50 = 0"), vectors, "vec_id", "embedding", k=5)
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in every language that hold together best."""
+    return mine_phrases(_table(spark, data_dir, "documents").select("lang", "text"))
