@@ -14,7 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import chain, repeat
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tradelake.llm.columns import stored
 
 _PIECE_END = re.compile(r"[.,;:!?\x0A-\x0D]+")
-_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 #: Different phrases that a task counts before it passes them on.
 HELD = 1 << 19
@@ -34,15 +33,18 @@ FILTER_BITS = 1 << 25
 
 def pieces(text: str | None) -> Iterator[list[str]]:
     """The words of each piece of a text; only A-Z are lower-cased, and no phrase crosses from piece to piece."""
-    text = text or ""
-    for piece in _PIECE_END.split(text.lower() if text.isascii() else text.translate(_LOWER)):
+    # Lower-casing bytes leaves all letters but A-Z alone.
+    for piece in _PIECE_END.split((text or "").encode().lower().decode()):
         words = [word for word in piece.replace("\t", " ").split(" ") if word]
         if words:
             yield words
 
 
 def _count(texts: DataFrame, phrases_of: Callable[[str, list[str]], Iterable[str]]) -> DataFrame:
-    """(lang, phrase, count) of what ``phrases_of(lang, words)`` gives for all pieces of all texts."""
+    """(lang, phrase, count) of what ``phrases_of(lang, words)`` gives for all pieces of all texts.
+
+    The empty phrase stands for every word.
+    """
 
     def passed_on(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
@@ -55,17 +57,35 @@ def _count(texts: DataFrame, phrases_of: Callable[[str, list[str]], Iterable[str
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 for words in pieces(text.as_py()):
-                    counts.setdefault(lang, Counter()).update(phrases_of(lang, words))
+                    found = counts.setdefault(lang, Counter())
+                    found.update(phrases_of(lang, words))
+                    found[""] += len(words)
                 if sum(map(len, counts.values())) > HELD:
                     yield from passed_on(counts)
         yield from passed_on(counts)
 
-    return texts.mapInArrow(run, "lang string, phrase string, count bigint").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    # Tasks have added up what they can; a second attempt before the shuffle would find little.
+    partial = texts.mapInArrow(run, "lang string, phrase string, count bigint").repartition("lang", "phrase")
+    return partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def _words_and_pairs(lang: str, words: list[str]) -> Iterable[str]:
-    """Words and pairs of neighbours; the empty phrase stands for every word."""
-    return chain(words, map(" ".join, zip(words, words[1:], strict=False)), repeat("", len(words)))
+    """Words and pairs of neighbours."""
+    return chain(words, map(" ".join, zip(words, words[1:], strict=False)))
+
+
+class _Filter(dict):
+    """Whether a prefix of one language is wanted; answers are kept for the next time."""
+
+    def __init__(self, lang: str, bits: bytes):
+        self.start, self.bits = zlib.crc32(f"{lang} ".encode()), bits
+
+    def __missing__(self, prefix: str) -> int:
+        at = zlib.crc32(prefix.encode(), self.start) % FILTER_BITS
+        if len(self) > HELD:
+            self.clear()
+        self[prefix] = wanted = self.bits[at >> 3] >> (at & 7) & 1
+        return wanted
 
 
 def _extensions_of(prefixes: DataFrame) -> Callable[[str, list[str]], Iterable[str]]:
@@ -80,18 +100,13 @@ def _extensions_of(prefixes: DataFrame) -> Callable[[str, list[str]], Iterable[s
     for part, some in slots.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot"))).collect():
         bits[(part - 1) * len(some) : part * len(some)] = np.frombuffer(some, np.uint8)
     sent = prefixes.sparkSession.sparkContext.broadcast(bits.tobytes())
-    known: dict[tuple[str, str], bool] = {}
-
-    def extended(lang: str, words: list[str]) -> Iterator[str]:
-        for prefix, third in zip(map(" ".join, zip(words, words[1:], strict=False)), words[2:], strict=False):
-            wanted = known.get((lang, prefix))
-            if wanted is None:
-                if len(known) > HELD:
-                    known.clear()
-                at = zlib.crc32(f"{lang} {prefix}".encode()) % FILTER_BITS
-                wanted = known[lang, prefix] = bool(sent.value[at >> 3] >> (at & 7) & 1)
-            if wanted:
-                yield f"{prefix} {third}"
+    filters: dict[str, _Filter] = {}
+
+    def extended(lang: str, words: list[str]) -> Iterable[str]:
+        if lang not in filters:
+            filters[lang] = _Filter(lang, sent.value)
+        prefixes = list(map(" ".join, zip(words, words[1:], strict=False)))
+        return map(" ".join, compress(zip(prefixes, words[2:], strict=False), map(filters[lang].__getitem__, prefixes)))
 
     return extended
 
@@ -158,7 +173,7 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
         frontier = stored(waiting.where(matters("watched")).select("lang", "phrase", matters("settled").alias("needed")), "frontier")
         if frontier.where("needed").isEmpty():
             break
-        grown = _count(texts, _extensions_of(frontier)).where(F.col("count") >= least)
+        grown = _count(texts, _extensions_of(frontier)).where((F.col("count") >= least) & (F.col("phrase") != ""))
         grown = grown.withColumn("prefix", _words(0, 2)).join(frontier.select("lang", F.col("phrase").alias("prefix")), ["lang", "prefix"], "left_semi")
         longer = longer.unionByName(stored(_scored(grown.drop("prefix"), counts, 3), "longer-phrases"))
         extended.append(frontier.select("lang", "phrase"))
