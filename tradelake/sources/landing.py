@@ -1,10 +1,11 @@
 """Landing folder: JSON Lines trade files as the order system delivers them.
 
 ``read_landing`` is the batch reader, ``landing_stream`` its streaming twin.
-Both use an explicit all-text schema (no inference pass over the data), keep
-lines that do not parse in ``corrupt_record``, and derive each row's
-``source_file`` (path relative to the landing root) and ``landed_at`` (the
-file's arrival time, its modification time) from Spark's file metadata.
+Both read the files as text and give every line exactly one row, blank lines
+included. The line is parsed with an explicit all-text schema (no inference pass
+over the data); one that is not a single JSON object stays in ``corrupt_record``.
+Each row's ``source_file`` (path relative to the landing root) and ``landed_at``
+(the file's arrival time, its modification time) come from Spark's file metadata.
 
 ``land_lines`` does the reverse: it writes an archived table of landed lines
 back out as files, for replaying a landing history into a fresh folder
@@ -59,36 +60,68 @@ def _decoded(value: Column) -> Column:
     return F.url_decode(F.regexp_replace(value, r"\+", "%2B"))
 
 
-def _landing_columns(root: str, arrival_folders: bool) -> list[Column]:
-    parsed = F.col(CORRUPT_COLUMN).isNull()
-    fields = [F.when(parsed, F.col(name)).alias(name) for name in TRADE_FIELDS]
+# A JSON number given for a trade field. Its text is put in quotes before parsing: read as a
+# number it would lose digits. Text inside a string has its quotes escaped and never matches.
+_NUMBER_FIELD = (
+    r'"(' + "|".join(TRADE_FIELDS) + r')"[ \t\r]*:[ \t\r]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r]*[,}])'
+)
+
+# Only strict JSON is a trade.
+_PARSER_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def _one_value(line: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of a line.
+
+    Most lines have a single closing brace, at their end. The others are parsed as the only
+    item of a list and as the only field of an object: text after the value may end one of
+    the two early, but not both.
+    """
+    ends_at_first_brace = F.instr(line, "}") == F.length(F.regexp_replace(line, r"[ \t\r]+$", ""))
+    listed = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    held = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    return F.when(ends_at_first_brace, True).otherwise(F.coalesce(listed & held, F.lit(False)))
+
+
+def parse_lines(lines: DataFrame, line: str = "value") -> DataFrame:
+    """``lines`` with the eight trade fields as text and ``corrupt_record``, one row for each line.
+
+    A line that is not exactly one JSON object (cut off, blank, a list, two objects, an object
+    with text after it) has its text in ``corrupt_record`` and no fields.
+    """
+    text = F.col(line)
+    found = F.from_json(F.regexp_replace(text, _NUMBER_FIELD, '"$1":"$2"'), LANDING_SCHEMA, _PARSER_OPTIONS)
+    whole = text.rlike(r"^[ \t\r]*\{") & _one_value(text)
+    parsed = lines.withColumn("_found", F.when(whole, found))
+    fine = F.col("_found").isNotNull() & F.col(f"_found.{CORRUPT_COLUMN}").isNull()
+    fields = {name: F.when(fine, F.col(f"_found.{name}")) for name in TRADE_FIELDS}
+    return parsed.withColumns(fields | {CORRUPT_COLUMN: F.when(~fine, text)}).drop("_found")
+
+
+def _landed(raw: DataFrame, root: str, arrival_folders: bool) -> DataFrame:
     relative = relative_source(F.col("_metadata.file_path"), root)
     modified = F.col("_metadata.file_modification_time")
     if arrival_folders:
-        raw = F.col("_metadata.file_path")
-        micros = F.regexp_extract(raw, _ARRIVAL_LAYOUT, 1)
+        uri = F.col("_metadata.file_path")
+        micros = F.regexp_extract(uri, _ARRIVAL_LAYOUT, 1)
         # The file URI escapes the partition value's own escapes once more, so decode twice.
-        name = _decoded(_decoded(F.regexp_extract(raw, _ARRIVAL_LAYOUT, 2)))
+        name = _decoded(_decoded(F.regexp_extract(uri, _ARRIVAL_LAYOUT, 2)))
         source = F.when(micros != "", name).otherwise(relative)
         landed = F.when(micros != "", F.timestamp_micros(micros.cast("bigint"))).otherwise(modified)
     else:
         source, landed = relative, modified
-    return fields + [F.col(CORRUPT_COLUMN), source.alias("source_file"), landed.alias("landed_at")]
+    placed = raw.select("value", source.alias("source_file"), landed.alias("landed_at"))
+    return parse_lines(placed).select(*TRADE_FIELDS, CORRUPT_COLUMN, "source_file", "landed_at")
 
 
 def _reader_options(glob: str | None) -> dict[str, str]:
-    # No explicit encoding: with one set, the reader decodes through a character
-    # stream and re-renders JSON numbers through a double, losing digits. The
-    # default UTF-8 byte path keeps each number's text exactly as written.
-    options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-        "recursiveFileLookup": "true",
-        # Only strict JSON is a trade, and only a line feed ends a line.
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-        "lineSep": "\n",
-    }
+    # Only a line feed ends a line.
+    options = {"recursiveFileLookup": "true", "lineSep": "\n"}
     if glob:
         options["pathGlobFilter"] = glob
     return options
@@ -99,29 +132,12 @@ def read_landing(
 ) -> DataFrame:
     """Read every JSON Lines file under ``root`` with the fixed all-text schema.
 
-    One row per line. The eight trade fields hold the JSON value's text (numbers
-    exactly as written); a line that is not a JSON object has all eight NULL and
-    its text in ``corrupt_record``. ``source_file`` is the path under ``root``
+    One row per line (see ``parse_lines``); numbers keep their text exactly as
+    written. ``source_file`` is the path under ``root``
     and ``landed_at`` the file's modification time; with ``arrival_folders``
     both come from the folders of a replay.
     """
-    raw = spark.read.schema(LANDING_SCHEMA).options(**_reader_options(glob)).json(root)
-    return raw.select(*_landing_columns(root, arrival_folders))
-
-
-def misread_lines(spark: SparkSession, root: str, landed: DataFrame, glob: str | None = None) -> int:
-    """How many lines under ``root`` the JSON reader lost, repeated or accepted with text after the object.
-
-    ``landed`` is what was read. The reader skips blank lines and empty lists, makes
-    several rows of a list of objects, and ignores what follows an object. None of these
-    lines has the form of one object, so each must have come back in ``corrupt_record``.
-    """
-    form = r"(?s)^\s*\{.*\}\s*$"
-    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-    lines = (reader.option("pathGlobFilter", glob) if glob else reader).text(root)
-    every = lines.agg(F.count("*").alias("lines"), F.count_if(~F.col("value").rlike(form)).alias("odd")).first()
-    kept = landed.agg(F.count("*").alias("lines"), F.count_if(~F.col(CORRUPT_COLUMN).rlike(form)).alias("odd")).first()
-    return max(abs(every["lines"] - kept["lines"]), abs(every["odd"] - kept["odd"]))
+    return _landed(spark.read.options(**_reader_options(glob)).text(root), root, arrival_folders)
 
 
 def landing_stream(
@@ -138,8 +154,7 @@ def landing_stream(
     options = _reader_options(glob) | {"maxFileAge": MAX_FILE_AGE}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    raw = spark.readStream.schema(LANDING_SCHEMA).options(**options).json(root)
-    return raw.select(*_landing_columns(root, arrival_folders))
+    return _landed(spark.readStream.options(**options).text(root), root, arrival_folders)
 
 
 def with_lineage(landed: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
