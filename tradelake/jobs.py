@@ -19,9 +19,10 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake import session
-from tradelake.operators import graph, history, merge, monitoring, reconcile, refine, reporting, runs
+from tradelake.operators import allocate, graph, history, merge, monitoring, reconcile, refine, reporting, runs
 from tradelake.plans import batch
 from tradelake.plans.daily import daily_run
 from tradelake.schemas import CORRUPT_COLUMN, GOLD_COLUMNS, SILVER_COLUMNS, TRADE_FIELDS
@@ -38,6 +39,7 @@ GOLD_RANGE = (dt.date(2026, 7, 1), dt.date(2026, 7, 15))
 LOOKUP_SYMBOL = "KVX"
 LOOKUP_RANGE = (dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 7, 8, tzinfo=dt.timezone.utc))
 SEED_SUFFIX = "000"
+LISTED_IDS = 100
 BATCH_ID = "b1"
 WITHDRAWN_BATCH = "2026-07-11"
 
@@ -49,13 +51,13 @@ TYPED_OUTPUT = TRADE_FIELDS + ["source_file", "landed_at"]
 class Workspace:
     """Input tables of one data folder and the layers derived from them in this session."""
 
-    _open: dict[tuple, Workspace] = {}
+    _open: dict[str, Workspace] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = session.configure(spark)
         self.data_dir = data_dir.rstrip("/")
-        self.root = session.scratch_folder(spark, "jobs")
-        self._landing_root: str | None = None
+        self._landed_files: list[tuple] | None = None
+        self._root: str | None = None
         self._shared_lake: batch.Lake | None = None
 
     @classmethod
@@ -63,14 +65,10 @@ class Workspace:
         """The workspace of ``data_dir``, bound to the caller's session.
 
         Its replayed landing and bronze live on shared storage and serve later calls as
-        long as the landing table has the same files; when they change, a new one is made.
+        long as the landing table has the same files.
         """
-        found = cls(spark, data_dir)
-        files = found.table("trade_landing").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        key = (found.data_dir, *sorted(map(tuple, files.distinct().collect())))
-        if key not in cls._open:
-            cls._open = {k: ws for k, ws in cls._open.items() if k[0] != found.data_dir} | {key: found}
-        ws = cls._open[key]
+        key = data_dir.rstrip("/")
+        ws = cls._open.setdefault(key, cls(spark, key))
         ws.spark = session.configure(spark)
         return ws
 
@@ -85,18 +83,25 @@ class Workspace:
         return batch.Lake(session.scratch_folder(self.spark, label), bronze_path=self.lake().bronze)
 
     def landing_root(self) -> str:
-        """The landing folder: the archived lines replayed as one JSON Lines file per source file."""
-        if self._landing_root is None:
-            root = f"{self.root}/landing"
-            landing.land_lines(self.table("trade_landing"), root)
-            self._landing_root = root
-        return self._landing_root
+        """The landing folder: the archived lines replayed as one JSON Lines file per source file.
+
+        It is made when first needed, and anew when the landing table's files have changed.
+        Only jobs that read the landing come here; the files are listed, not read.
+        """
+        listed = self.spark.read.format("binaryFile").load(f"{self.data_dir}/trade_landing.parquet")
+        files = sorted(map(tuple, listed.select("path", "length", "modificationTime").collect()))
+        if files != self._landed_files:
+            root = session.scratch_folder(self.spark, "jobs")
+            landing.land_lines(self.table("trade_landing"), f"{root}/landing")
+            self._landed_files, self._root, self._shared_lake = files, root, None
+        return f"{self._root}/landing"
 
     def lake(self) -> batch.Lake:
         """A lake whose bronze mirrors the landing folder."""
+        landed = self.landing_root()
         if self._shared_lake is None:
-            lake = batch.Lake(f"{self.root}/shared")
-            rows = batch.ingest(self.spark, self.landing_root(), lake, arrival_folders=True)
+            lake = batch.Lake(f"{self._root}/shared")
+            rows = batch.ingest(self.spark, landed, lake, arrival_folders=True)
             log.info("bronze rows: %d", rows)
             self._shared_lake = lake
         return self._shared_lake
@@ -342,6 +347,15 @@ def symbol_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.lookup(stored, LOOKUP_SYMBOL, *LOOKUP_RANGE).select("trade_id", "executed_at", "notional")
 
 
+def curated_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated trades behind the latest clearing records, from the storage clustered by symbol and time."""
+    ws = _ws(spark, data_dir)
+    path = f"{ws.new_lake('id-lookup').root}/curated_by_symbol"
+    tables.write_clustered(ws.curated(), path, looked_up=("trade_id",))
+    latest = ws.table("clearing_feed").orderBy(F.desc("cleared_at"), F.desc("clearing_id")).limit(LISTED_IDS)
+    return tables.with_ids(spark.read.parquet(path), [row["trade_id"] for row in latest.select("trade_id").collect()])
+
+
 # Reference data and reconciliation.
 
 
@@ -359,6 +373,12 @@ def unmatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unmatched_symbols(ws.silver(), ws.table("instruments"))
 
 
+def suggest_listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed symbol that each traded symbol without reference data probably means."""
+    instruments = _ws(spark, data_dir).table("instruments")
+    return reconcile.suggest_symbols(unmatched_symbols(spark, data_dir), instruments)
+
+
 def sector_daily_notional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trade count and notional per instrument sector, split by side."""
     ws = _ws(spark, data_dir)
@@ -378,6 +398,18 @@ def reconcile_curated_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile(ws.curated(), ws.table("clearing_feed"))
 
 
+def allocate_split_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trades each clearing record settles, and how much of them; what stays open on either side is stored."""
+    ws = _ws(spark, data_dir)
+    lake = ws.new_lake("allocation")
+    trades, clearing = ws.silver(), ws.table("clearing_feed").where("quantity > 0")
+    tables.write_table(allocate.allocate(trades, clearing), f"{lake.root}/allocated")
+    allocated = spark.read.parquet(f"{lake.root}/allocated")
+    tables.write_table(allocate.remainder(trades, allocated, "trade_id"), f"{lake.root}/open_trades")
+    tables.write_table(allocate.remainder(clearing, allocated, "clearing_id"), f"{lake.root}/unassigned_records")
+    return allocated
+
+
 def eod_desk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day's reconciliation, then write and return the desk summary built from it."""
     ws = _ws(spark, data_dir)
@@ -484,6 +516,13 @@ def notional_quantiles_by_desk(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.notional_quantiles(_ws(spark, data_dir).silver())
 
 
+def gold_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and tail notional per symbol and side, from summaries stored beside gold."""
+    lake = _ws(spark, data_dir).lake_on_bronze("summaries")
+    batch.refine_and_load(spark, lake, BATCH_ID)
+    return reporting.summarized_quantiles(batch.load_summaries(spark, lake), ["symbol", "side"])
+
+
 # Landing monitoring.
 
 
@@ -547,6 +586,11 @@ def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.unresolvable(_ws(spark, data_dir).table("job_nodes"))
 
 
+def dependency_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs of each dependency loop, apart from those that merely wait below one."""
+    return graph.dependency_loops(_ws(spark, data_dir).table("job_nodes"))
+
+
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that transitively depend on the jobs whose names end in '000'."""
     nodes = _ws(spark, data_dir).table("job_nodes")
@@ -574,6 +618,11 @@ def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_stats(_ws(spark, data_dir).table("job_runs"))
 
 
+def whole_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole runs of the scheduler, each with its start, end, jobs and failures."""
+    return runs.whole_runs(_ws(spark, data_dir).table("job_runs"))
+
+
 def failed_run_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each job whose latest run failed, the defined jobs it blocks downstream."""
     ws = _ws(spark, data_dir)

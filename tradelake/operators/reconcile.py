@@ -101,6 +101,40 @@ def unmatched_symbols(silver: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def _shortened(symbol: Column) -> Column:
+    """A symbol and all it becomes without one of its characters."""
+    places = F.when(F.length(symbol) > 0, F.sequence(F.lit(1), F.length(symbol))).otherwise(F.array().cast("array<int>"))
+    without = F.transform(places, lambda at: F.concat(F.substring(symbol, F.lit(1), at - 1), F.substring(symbol, at + 1, F.length(symbol))))
+    return F.array_union(F.array(symbol), without)
+
+
+def suggest_symbols(unmatched: DataFrame, instruments: DataFrame) -> DataFrame:
+    """(symbol, trades, distance, candidates, suggestion): the listed symbol that each unmatched one probably means.
+
+    Upper-cased and without outer spaces, a symbol may be the listed one (distance 0), differ
+    from it by one character added, left out or replaced, or be it with a hyphen and more text
+    after it (1). ``candidates`` counts the listed symbols at the smallest distance; only a
+    single one is suggested.
+
+    Two symbols that differ by one character have a shortened spelling in common, so they are
+    found by an equality join on those spellings, never by comparing all pairs.
+    """
+    traded, listed = (F.upper(F.trim(F.col(name))) for name in ("symbol", "listed"))
+    parts = F.split(traded, "-")
+    bases = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "-"))
+    ours = unmatched.select("symbol", traded.alias("traded"), F.explode(F.array_union(_shortened(traded), bases)).alias("spelling"))
+    names = instruments.select(F.col("symbol").alias("listed")).where("listed is not null")
+    theirs = names.select("listed", listed.alias("name"), F.explode(_shortened(listed)).alias("spelling"))
+    extended = F.col("traded").startswith(F.concat("name", F.lit("-")))
+    distance = F.when(extended, 1).otherwise(F.levenshtein("traded", "name", 1))
+    near = ours.join(theirs, "spelling").select("symbol", "listed", distance.alias("distance")).where("distance >= 0").distinct()
+    counted = near.groupBy("symbol", "distance").agg(F.count("*").alias("candidates"), F.min("listed").alias("listed"))
+    best = counted.groupBy("symbol").agg(F.min(F.struct("distance", "candidates", "listed")).alias("best"))
+    return unmatched.select("symbol", "trades").join(best, "symbol", "left").select(
+        "symbol", "trades", "best.distance", F.coalesce("best.candidates", F.lit(0).cast("bigint")).alias("candidates"), F.when(F.col("best.candidates") == 1, F.col("best.listed")).alias("suggestion")
+    )
+
+
 def clearing_by_trade(clearing: DataFrame, key: str = "trade_id") -> DataFrame:
     """One row per trade id of the feed: record count and, for a single record, its terms."""
     return (

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from tradelake.functions.dates import as_date, between_instants, day_bounds, utc_date
 from tradelake.schemas import GOLD_COLUMNS
 
-def daily_rollup(silver: DataFrame) -> DataFrame:
+def daily_rollup(silver: DataFrame, *more: Column) -> DataFrame:
     """Gold: per UTC trade date, symbol, desk and side.
 
     trade_count, total_quantity decimal(28,4), total_notional decimal(38,10)
     (sum of the exact notional) and avg_price decimal(22,10), the plain mean
-    of price rounded half up. Sells are not netted against buys.
+    of price rounded half up. Sells are not netted against buys. ``more`` are
+    further aggregates to add.
     """
     return (
         silver.groupBy(utc_date("executed_at").alias("trade_date"), "symbol", "desk", "side")
@@ -32,8 +33,8 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
             F.sum("quantity").alias("total_quantity"),
             F.sum("notional").alias("total_notional"),
             F.avg("price").alias("avg_price"),
+            *more,
         )
-        .select(*GOLD_COLUMNS)
     )
 
 
@@ -261,3 +262,21 @@ def net_positions(silver: DataFrame) -> DataFrame:
         F.sum(F.when(buy, F.col("notional")).otherwise(-F.col("notional"))).alias("net_notional"),
         F.count(F.lit(1)).alias("trade_count"),
     )
+
+
+# Size of a summary: ranks are right to within about half a per cent, however many are combined.
+SUMMARY_SIZE = 800
+
+
+def notional_summaries(silver: DataFrame) -> DataFrame:
+    """Per gold group its trade count and a summary of its trades' notionals that can be combined with others."""
+    return silver.groupBy(utc_date("executed_at").alias("trade_date"), "symbol", "desk", "side").agg(
+        F.count(F.lit(1)).alias("trade_count"), F.kll_sketch_agg_double(F.col("notional").cast("double"), SUMMARY_SIZE).alias("notionals")
+    )
+
+
+def summarized_quantiles(summaries: DataFrame, by: Sequence[str], ranks: Sequence[float] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """Trade count and quantiles of notional (``p50`` and so on) for a slice of gold, from ``notional_summaries`` alone."""
+    slices = summaries.groupBy(*by).agg(F.sum("trade_count").alias("trade_count"), F.kll_merge_agg_double("notionals", SUMMARY_SIZE).alias("notionals"))
+    quantiles = [F.kll_sketch_get_quantile_double("notionals", F.lit(rank)).alias(f"p{rank * 100:g}") for rank in ranks]
+    return slices.select(*by, "trade_count", *quantiles)

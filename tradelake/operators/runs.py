@@ -6,7 +6,7 @@ spelling of a job still count for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.graph import impacted_by_each, schedule
@@ -66,3 +66,34 @@ def forecast_completion(runs: DataFrame, nodes: DataFrame) -> DataFrame:
     durations = run_stats(runs).select(F.col("job_name").alias("node"), F.col("avg_duration_seconds").alias("seconds"))
     planned = schedule(nodes, durations)
     return planned.select(F.col("node").alias("name"), F.col("start").alias("start_seconds"), F.col("finish").alias("finish_seconds"))
+
+
+def _islands(rows: DataFrame, gap_minutes: int, within: list[str]) -> DataFrame:
+    """``rows`` with the number of their island in each group: one ends where none begins for the gap after its latest end."""
+    order = Window.partitionBy(*within).orderBy("began_at")
+    latest_end = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("began_at") >= latest_end + F.expr(f"interval {gap_minutes} minutes"), F.lit(True))
+    return rows.withColumn("opens", opens.cast("int")).withColumn("island", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
+
+
+def whole_runs(log: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """(began_at, ended_at, runs, jobs, failed): the job runs grouped into whole runs of the scheduler.
+
+    A whole run ends when nothing began for ``gap_minutes`` after the last of its jobs ended. A
+    job run that never started counts at its completion; one without either is left out. One
+    that is not complete, or completes before its start, ends when it began.
+
+    Job runs are first grouped within each hour, which leaves a few groups per hour; only
+    these are put in one order over all time.
+    """
+    began = F.coalesce("started_at", "completed_at")
+    timed = log.where(began.isNotNull()).select(
+        began.alias("began_at"), F.greatest(began, "completed_at").alias("ended_at"), F.lower("job_name").alias("job"), (F.col("status") == "Failed").alias("failed")
+    )
+    hourly = _islands(timed.withColumn("hour", F.date_trunc("hour", "began_at")), gap_minutes, ["hour"])
+    groups = hourly.groupBy("hour", "island").agg(F.min("began_at").alias("began_at"), F.max("ended_at").alias("ended_at"))
+    whole = _islands(groups.withColumnRenamed("island", "part").withColumn("all", F.lit(0)), gap_minutes, ["all"])
+    runs = hourly.withColumnRenamed("island", "part").join(whole.select("hour", "part", "island"), ["hour", "part"])
+    return runs.groupBy("island").agg(
+        F.min("began_at").alias("began_at"), F.max("ended_at").alias("ended_at"), F.count("*").alias("runs"), F.count_distinct("job").alias("jobs"), F.count_if("failed").alias("failed")
+    ).drop("island")

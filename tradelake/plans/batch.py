@@ -6,6 +6,7 @@ Layout of a lake folder (all Parquet):
 ``silver``        latest valid version of each trade with its notional; replaced each run
 ``quarantine``    rejected rows with reasons, partitioned by ``batch_id``; a rerun replaces its batch
 ``gold``          daily rollup, one directory per ``trade_date``; replaced each run
+``gold_summaries``  summaries of notionals, one for each gold row
 ``curated``       snapshots of the curated table behind a commit pointer
 ``model``         reporting star schema snapshots behind a commit pointer
 ``reconciliation`` and ``eod_desk_summary``, one directory per run date
@@ -29,7 +30,7 @@ from tradelake.functions.dates import as_instant, between_instants, day_bounds,
 from tradelake.operators.merge import merge_versioned, updates
 from tradelake.operators.reconcile import desk_summary, reconcile
 from tradelake.operators.refine import conform, latest, normalize, refine, violations
-from tradelake.operators.reporting import daily_rollup, star_schema
+from tradelake.operators.reporting import daily_rollup, notional_summaries, star_schema
 from tradelake.schemas import CORRUPT_COLUMN, CURATED_COLUMNS, TIE_ORDER, TRADE_FIELDS
 from tradelake.sources.landing import read_landing, with_lineage
 from tradelake.sources.snapshots import SnapshotStore
@@ -38,6 +39,7 @@ from tradelake.sources.tables import (
     append_batch,
     bucket_spec,
     read_bucketed,
+    replace_dates,
     shuffle_partitions,
     write_bucketed,
     write_partitioned,
@@ -94,6 +96,10 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def gold_summaries(self) -> str:
+        return f"{self.root}/gold_summaries"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -184,7 +190,12 @@ def write_staging(df: DataFrame, lake: Lake, aligned: bool = False) -> int:
 
 def load_gold(spark: SparkSession, lake: Lake) -> int:
     """Replace gold with the daily rollup of silver, one directory per trade date."""
-    return write_partitioned(daily_rollup(read_silver(spark, lake)), lake.gold, ["trade_date"])
+    return write_partitioned(_stored_rollup(read_silver(spark, lake)), lake.gold, ["trade_date"])
+
+
+def _stored_rollup(silver: DataFrame) -> DataFrame:
+    """Gold with the sum of prices, from which ``plans.refresh`` carries on."""
+    return daily_rollup(silver, F.sum("price").alias("price_total"))
 
 
 def read_gold_table(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -194,6 +205,12 @@ def read_gold_table(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def load_summaries(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Store a summary of notionals for each gold row, from which quantiles of any slice follow; returns them as stored."""
+    write_partitioned(notional_summaries(read_silver(spark, lake)), lake.gold_summaries, ["trade_date"])
+    return spark.read.parquet(lake.gold_summaries)
+
+
 def run_batch(
     spark: SparkSession,
     landing_root: str,
@@ -380,9 +397,9 @@ def refresh_gold_dates(spark: SparkSession, gold_path: str, before: DataFrame, a
     """Rewrite only the gold dates touched by a change of silver, and return them.
 
     A date is touched when some trade's silver row enters, leaves or changes
-    on it; a moved trade touches both its old and new date. Dates with rows
-    are replaced by a dynamic partition overwrite; dates left without trades
-    are emptied by an explicit ``INSERT OVERWRITE`` of that partition. The set
+    on it; a moved trade touches both its old and new date. Both tables are read in
+    full, which also finds trades that are gone; ``plans.refresh`` adds a batch of new
+    rows without that. The set
     of touched dates is bounded by the calendar, so it is collected. With ``trades``,
     the ids (``trade_id``) that may have changed, only their rows are compared.
     """
@@ -411,25 +428,8 @@ def refresh_gold_dates(spark: SparkSession, gold_path: str, before: DataFrame, a
         .distinct()
         .collect()
     }
-    fresh = daily_rollup(after).join(wanted, "trade_date", "left_semi")
-    if present:
-        (
-            fresh.hint("rebalance", "trade_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trade_date")
-            .parquet(gold_path)
-        )
-    emptied = [d for d in dates if d not in present]
-    if emptied:
-        empty = spark.createDataFrame([], GOLD_SCHEMA).drop("trade_date")
-        for day in emptied:
-            append_batch(
-                empty.withColumn("trade_date", F.lit(day.isoformat())),
-                gold_path,
-                day.isoformat(),
-                batch_column="trade_date",
-            )
+    fresh = _stored_rollup(after).join(wanted, "trade_date", "left_semi")
+    replace_dates(spark, gold_path, fresh, dates, present)
     return dates
 
 

@@ -190,6 +190,25 @@ def append_batch(
     return name
 
 
+def replace_dates(spark: SparkSession, path: str, rows: DataFrame, dates: list[dt.date], present: set[dt.date]) -> None:
+    """Replace the ``trade_date`` directories ``dates`` of a gold table by ``rows``, which has rows for those in ``present``.
+
+    Dates with rows are replaced by a dynamic partition overwrite, the others emptied by an
+    explicit ``INSERT OVERWRITE`` of that partition.
+    """
+    if present:
+        (
+            rows.hint("rebalance", "trade_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trade_date")
+            .parquet(path)
+        )
+    empty = spark.createDataFrame([], GOLD_SCHEMA).drop("trade_date")
+    for day in (d for d in dates if d not in present):
+        append_batch(empty.withColumn("trade_date", F.lit(day.isoformat())), path, day.isoformat(), batch_column="trade_date")
+
+
 def read_gold(spark: SparkSession, path: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Gold rows with ``start <= trade_date <= end``, read in place.
 
@@ -200,20 +219,24 @@ def read_gold(spark: SparkSession, path: str, start: dt.date | str, end: dt.date
     return gold.where(F.col("trade_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
-def write_clustered(df: DataFrame, path: str, by: tuple[str, ...] = ("symbol", "executed_at")) -> int:
+def write_clustered(df: DataFrame, path: str, by: tuple[str, ...] = ("symbol", "executed_at"), looked_up: tuple[str, ...] = ()) -> int:
     """Store ``df`` range-partitioned and sorted on ``by``.
 
     Each file then covers a narrow key range and each row group has tight
     min/max statistics, so a lookup on a leading-key value and a range of the
     second key skips unrelated files and row groups. Range partitioning splits
     a heavy symbol over several files by time instead of piling it on one task.
+    Columns in ``looked_up`` get Bloom filters: their values lie anywhere, and a
+    lookup by value (``with_ids``) skips the row groups that can't hold it.
     """
     counted = Observation()
+    filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in looked_up}
     (
         df.observe(counted, F.count(F.lit(1)).alias("rows"))
         .repartitionByRange(*by)
         .sortWithinPartitions(*by)
         .write.mode("overwrite")
+        .options(**filters)
         .parquet(path)
     )
     return int(counted.get["rows"])
@@ -230,6 +253,18 @@ def lookup(
     )
 
 
+def with_ids(stored: DataFrame, ids: list[str], column: str = "trade_id") -> DataFrame:
+    """Rows whose ``column`` is one of a short list of values, compared byte for byte; null finds nothing.
+
+    The values are compared one by one: of a long ``IN`` list only the smallest and the
+    largest value would reach the scan, and Bloom filters could not be asked.
+    """
+    tests = [F.col(column) == F.lit(value) for value in sorted(set(ids) - {None})]
+    while len(tests) > 1:
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2], strict=False)] + tests[len(tests) // 2 * 2 :]
+    return stored.where(tests[0] if tests else F.lit(False))
+
+
 def jdbc_options(
     url: str,
     table: str,
