@@ -252,6 +252,36 @@ UNMATCHED_SYMBOLS = (
     "AND NOT EXISTS (SELECT 1 FROM instruments i WHERE i.symbol = s.symbol) GROUP BY symbol"
 )
 
+SUGGEST_LISTED_SYMBOLS = (
+    f"WITH unmatched AS ({UNMATCHED_SYMBOLS}), "
+    "pairs AS (SELECT u.symbol, i.symbol AS listed, upper(trim(u.symbol)) AS traded, upper(trim(i.symbol)) AS name FROM unmatched u, instruments i), "
+    "near AS (SELECT symbol, listed, CASE WHEN starts_with(traded, name || '-') THEN 1 ELSE levenshtein(traded, name) END AS distance FROM pairs), "
+    "best AS (SELECT symbol, distance, count(*) AS candidates, min(listed) AS listed FROM near WHERE distance <= 1 "
+    "GROUP BY symbol, distance QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY distance) = 1) "
+    "SELECT u.symbol, u.trades, b.distance, coalesce(b.candidates, 0), CASE WHEN b.candidates = 1 THEN b.listed END "
+    "FROM unmatched u LEFT JOIN best b USING (symbol)"
+)
+
+CURATED_ID_LOOKUP = (
+    "SELECT * FROM curated_trades WHERE trade_id IN "
+    "(SELECT trade_id FROM (SELECT trade_id FROM clearing_feed ORDER BY cleared_at DESC, clearing_id DESC LIMIT 100))"
+)
+
+DEPENDENCY_LOOPS = (
+    "WITH RECURSIVE needs AS (SELECT DISTINCT lower(name) AS a, lower(entry) AS b FROM (SELECT name, unnest(depends_on) AS entry FROM job_nodes) "
+    "WHERE lower(entry) IN (SELECT lower(name) FROM job_nodes)), "
+    "reach AS (SELECT a, b FROM needs UNION SELECT r.a, n.b FROM reach r JOIN needs n ON r.b = n.a) "
+    "SELECT r.a, min(r.b), count(*) FROM reach r JOIN reach back ON back.a = r.b AND back.b = r.a GROUP BY r.a"
+)
+
+WHOLE_RUN_HISTORY = (
+    "WITH timed AS (SELECT coalesce(started_at, completed_at) AS b, greatest(coalesce(started_at, completed_at), completed_at) AS e, "
+    "lower(job_name) AS job, status FROM job_runs WHERE coalesce(started_at, completed_at) IS NOT NULL), "
+    "marked AS (SELECT *, coalesce(b >= max(e) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 10 MINUTE, true) AS opens FROM timed), "
+    "numbered AS (SELECT *, sum(opens::INT) OVER (ORDER BY b ROWS UNBOUNDED PRECEDING) AS n FROM marked) "
+    "SELECT min(b), max(e), count(*), count(DISTINCT job), count(*) FILTER (status = 'Failed') FROM numbered GROUP BY n"
+)
+
 SECTOR_DAILY_NOTIONAL = (
     f"WITH {SILVER_CTE} SELECT CAST(s.executed_at AS DATE) AS trade_date, i.sector, count(*) AS trade_count, "
     "CAST(sum(s.notional) AS DECIMAL(38,10)) AS total_notional, "
@@ -463,6 +493,10 @@ REFERENCE_SQL: dict[str, str] = {
     "symbol_time_lookup": SYMBOL_TIME_LOOKUP,
     "enrich_instruments": ENRICH_INSTRUMENTS,
     "unmatched_symbols": UNMATCHED_SYMBOLS,
+    "suggest_listed_symbols": SUGGEST_LISTED_SYMBOLS,
+    "curated_id_lookup": CURATED_ID_LOOKUP,
+    "dependency_loops": DEPENDENCY_LOOPS,
+    "whole_run_history": WHOLE_RUN_HISTORY,
     "sector_daily_notional": SECTOR_DAILY_NOTIONAL,
     "eod_reconciliation": EOD_RECONCILIATION,
     "reconcile_curated_clearing": RECONCILE_CURATED_CLEARING,
