@@ -1,3 +1,5 @@
+import pytest
+
 from tradelake.llm.main_text import extract_main_text, main_text
 
 # The pages in this file are made up for the tests.
@@ -24,6 +26,29 @@ def test_pages_without_an_article_element():
     assert LONG + " " + LONG in main_text(table)
 
 
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        (f'<article><p>{LONG}<section id="search-trees"><p>One</section><section id="related-work"><p>Two</section></article>', f"{LONG} One Two"),
+        (f'<article><h2 id="comments-in-python">Title</h2><p>{LONG}</article>', f"Title {LONG}"),
+        (f'<body><nav>menu</nav><div class="social-science"><p>{LONG}<p>{LONG}</div>', f"{LONG} {LONG}"),
+        (f"<body><form><nav>menu</nav><div><p>{LONG}<p>{LONG}</div></form>", f"{LONG} {LONG}"),
+        (f"<main><section>{f'<p>{LONG}' * 5}</section><section><p>Short</section></main>", f"{LONG} " * 5 + "Short"),
+        (f"<div><div><p>{LONG}<p>{LONG}</div><blockquote>Quoted</blockquote></div>", f"{LONG} {LONG} Quoted"),
+        (f"<article><p>{LONG}<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul></article>", f"{LONG} One Two Three"),
+        (f"<article><p>{LONG} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> so</article>", f"{LONG} x=2 so"),
+    ],
+)
+def test_article_text_stays_whatever_its_elements_are_called(page, text):
+    assert main_text(page) == text
+
+
+def test_what_readers_and_advertisers_add_goes_even_if_it_is_long():
+    rest = f'<div class="comments">{f"<p>{LONG}" * 9}</div><div class="ad-banner"><p>{LONG}</div><form class="newsletter"><p>Your address, please.</form>'
+    assert main_text(f"<body><div><p>{LONG}</div>{rest}</body>") == LONG
+    assert main_text(f"<body><main><h1>Title</h1><p>{LONG}{rest}</main></body>") == f"Title {LONG}"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (1, "u", None), (2, None, ""), (3, "u", "just text, no tags"), (4, "u", "<p>a < b & c</p><p"), (5, "u", "<script>endless"), (None, "u", '<div class="x>y">in</div>')]
     pages += [(6, "u", "<div>" * 20_000 + "deep"), (7, "u", "<article><p>" + "word, " * 50_000 + "</p></article>"), (8, "u", '<a "' * 20_000), (9, "u", "<center>" * 20_000 + "low" + "</nothing>" * 20_000)]

@@ -21,47 +21,61 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 # Elements whose content is no markup, and that are no text of the page either.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "audio", "video", "select"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "annotation", "object", "canvas", "audio", "video", "select"}
 # Elements that surround the article or serve the page.
-AROUND = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu", "button"}
+AROUND = {"head", "nav", "header", "footer", "aside", "dialog", "menu", "button"}
 # Elements without an end.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements within a line: they neither end a block nor hold one.
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+             " math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 # Elements that end an open paragraph or one of their own kind, and those at which the search for it stops.
 ENDS_ITSELF = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": set()}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Blocks that belong to the article beside them whatever their length.
+TEXTUAL = HEADINGS | {"p", "blockquote", "pre"}
 # Words in names of classes, ids and roles that mark what is not the article.
 SURROUNDINGS = set(
     "nav navbar navigation menu header masthead footer sidebar ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert"
-    " comment comments disqus reply replies respond share sharing social related recommended newsletter subscribe subscription signup login breadcrumb breadcrumbs pagination pager popup modal overlay"
+    " share sharing social related recommended newsletter subscribe subscription signup login breadcrumb breadcrumbs pagination pager popup modal overlay"
     " toolbar widget skip contentinfo complementary search".split()
 )
 
 
-def _aside(tag: str, attributes: str) -> bool:
-    """Whether an element is hidden or named as something around the article."""
+COMMENTS = {"comment", "comments", "disqus", "reply", "replies", "respond"}
+# A form, or an element named like SURROUNDINGS, with this share of the page's text is the page itself.
+WHOLE = 0.8
+
+
+def _aside(tag: str, attributes: str) -> str:
+    """Whether an element is ``out`` of the article, ``named`` like something around it, or neither (empty)."""
     if tag in AROUND:
-        return True
+        return "out"
+    found = "named" if tag == "form" else ""
     if tag in ("html", "body", "main") or not attributes:
-        return False
+        return found
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role"):
+            return "out"
+        # Ids of headings and sections are often made from their titles.
+        if name in ("class", "role") or name == "id" and tag != "section" and tag not in HEADINGS:
             for label in value.split():
                 parts = re.split(r"[-_]+", label)
-                if {parts[0], parts[-1]} & SURROUNDINGS and not {"has", "with", "no", "without"} & set(parts):
-                    return True
-    return False
+                if {"has", "with", "no", "without"} & set(parts):
+                    continue
+                if {parts[0], parts[-1]} & COMMENTS:
+                    return "out"
+                if {parts[0], parts[-1]} & SURROUNDINGS:
+                    found = "named"
+    return found
 
 
 class _Page:
     """The blocks of a page in order: tag, parent, whether it is left out, and pieces of text with their block."""
 
     def __init__(self, page: str):
-        self.tag, self.parent, self.out = ["html"], [0], [False]
+        self.tag, self.parent, self.out, self.named = ["html"], [0], [False], [False]
         self.pieces: list[tuple[int, str, bool]] = []  # block, text, within a link
         self.links = [0]
         self.opened: dict[str, list[int]] = defaultdict(list)  # open elements by tag, the innermost last
@@ -99,13 +113,27 @@ class _Page:
                     node = self._close(node, {"p"}, {"div", "article", "section", "td", "li", "body", "blockquote", "button"})
                 if tag in ENDS_ITSELF:
                     node = self._close(node, {"td", "th"} if tag in ("td", "th") else {"dt", "dd"} if tag in ("dt", "dd") else {tag}, ENDS_ITSELF[tag])
-                node, link = self._open(node, tag, self.out[node] or _aside(tag, attributes)), False
+                aside = _aside(tag, attributes)
+                node, link = self._open(node, tag, self.out[node] or aside == "out", aside == "named"), False
+        self._leave_out()
         self._measure()
 
-    def _open(self, parent: int, tag: str, out: bool) -> int:
+    def _leave_out(self) -> None:
+        """Leave out what is named like something around the article, unless it holds the page's text."""
+        chars = [0] * len(self.tag)
+        for node, text, _ in self.pieces:
+            chars[node] += len(text.strip())
+        for node in range(len(self.tag) - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+        for node in range(1, len(self.tag)):
+            self.out[node] = self.out[node] or self.out[self.parent[node]] or self.named[node] and chars[node] < WHOLE * chars[0]
+        self.pieces = [piece for piece in self.pieces if not self.out[piece[0]]]
+
+    def _open(self, parent: int, tag: str, out: bool, named: bool = False) -> int:
         self.tag.append(tag)
         self.parent.append(parent)
         self.out.append(out)
+        self.named.append(named)
         self.links.append(0)
         self.opened[tag].append(len(self.tag) - 1)
         return len(self.tag) - 1
@@ -160,20 +188,21 @@ def main_text(page: str | None) -> str:
         return ""
     tree = _Page(page)
     best = max((node for node in range(len(tree.tag)) if not tree.out[node]), key=lambda node: (tree.points[node], -node))
-    at = best
-    while at:  # the whole article, if the best block is part of one
-        if tree.tag[at] == "article":
-            best = at
-        at = tree.parent[at]
+    around = [best]
+    while around[-1]:
+        around.append(tree.parent[around[-1]])
+    # The whole article, if the best block is part of one.
+    whole = [node for tag in ("article", "main") for node in reversed(around) if tree.tag[node] == tag]
+    best = whole[0] if whole else best
     kept = {best}
-    if best and tree.tag[best] not in ("article", "main", "body"):
+    if best and not whole and tree.tag[best] != "body":
         for node in range(1, len(tree.tag)):
             if tree.parent[node] == tree.parent[best] and not tree.out[node] and tree.density(node) < 0.25:
-                if tree.tag[node] in HEADINGS or tree.tag[node] == "p" or tree.points[node] >= 0.2 * tree.points[best]:
+                if tree.tag[node] in TEXTUAL or tree.points[node] >= 0.2 * tree.points[best]:
                     kept.add(node)
     inside = [False] * len(tree.tag)
     for node in range(len(tree.tag)):
-        menu = tree.links[node] >= 3 and tree.density(node) > 0.5 and tree.tag[node] in ("ul", "ol", "div", "section", "table")
+        menu = not whole and tree.links[node] >= 3 and tree.density(node) > 0.5 and tree.tag[node] in ("ul", "ol", "div", "section", "table")
         inside[node] = node in kept or (bool(node) and inside[tree.parent[node]] and not tree.out[node] and not menu)
     parts, last = [], -1
     for node, text, _ in tree.pieces:
