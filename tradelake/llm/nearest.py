@@ -109,7 +109,7 @@ def top_k(queries: DataFrame, rows: DataFrame, vec_id: str, vector: str, k: int
         spread = F.pmod(F.xxhash64(vec_id), F.lit(blocks)).cast("int")
         return ids.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.size(vector).alias("size"), spread.alias(name)), blocks
 
-    asked, query_blocks = prepared(queries.dropDuplicates([vec_id]), QUERY_BLOCK, "query_block")
+    asked, query_blocks = prepared(queries.where(finite).dropDuplicates([vec_id]), QUERY_BLOCK, "query_block")
     given, row_blocks = prepared(rows, ROW_BLOCK, "row_block")
     asked = asked.withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
     given = given.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
