@@ -1,108 +1,186 @@
 """Licences of files: notices in their text, or else the licence of the nearest directory above.
 
-Notices and licence texts are compared with templates by the cosine of their TF-IDF
-vectors. A file without a notice of its own takes the licence that a licence file
-grants in its directory, or in the closest one above it that has any.
+Notices are compared with every stretch of a text that is as long as they are, by the
+cosine of their TF-IDF vectors. Only words count, so line breaks and comment marks
+within a notice make no difference. A file without a notice of its own takes the
+licence that a licence file grants in its directory, or in the closest one above it
+that has any.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from itertools import repeat
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.columns import stored, with_text_columns
 
-# Customary short notices by SPDX licence identifier.
+
+def _gnu(name: str, version: str, issued: str) -> list[str]:
+    """The customary notices of a GNU licence and the title of its text."""
+    return [
+        f"This work is licensed under the GNU {name}, version {version}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License",
+        f"GNU {name} Version {version}, {issued}",
+    ]
+
+
+def _creative_commons(terms: str, version: str, region: str) -> list[str]:
+    words = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    name = "-".join(words[t] for t in terms.split("-"))
+    return [f"Licensed under CC {terms} {version}", f"This work is licensed under a Creative Commons {name} {version} {region} License"]
+
+
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission."
+)
+# Customary notices, and what licence texts begin with, by SPDX licence identifier.
 TEMPLATES: dict[str, list[str]] = {
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "BSD-3-Clause": [
-        "Licensed under the 3-Clause BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License", "SPDX-License-Identifier: CC-BY-4.0"],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
+        "Apache License Version 2.0, January 2004",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", BSD_CONDITIONS],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", f"{BSD_CONDITIONS} {BSD_NAMES}"],
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
 }
+for _version, _region in (("3.0", "Unported"), ("4.0", "International")):
+    for _terms in ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        TEMPLATES[f"CC-{_terms}-{_version}"] = _creative_commons(_terms, _version, _region)
+
+#: Words that tell a licence from its relatives: a notice and a text must agree on them, whatever their cosine.
+TELLING = frozenset("affero apache bsd cc commons endorse gnu isc lesser mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
 #: Names of files that grant a licence to their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 TERM = re.compile(r"[^\W_]+")
+#: A licence tag: one identifier, or several joined by operators.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t(]*(\w[\w.+-]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\w[\w.+-]*)*)", re.IGNORECASE)
+
+
+def _tagged(text: str, names: dict[str, str]) -> str | None:
+    """The licence that a tag in the text states, without "only" and "or later"; ``names`` gives the usual spelling."""
+    tag = TAG.search(text)
+    if not tag:
+        return None
+    parts = (re.sub(r"(?i)(-only|-or-later|\+)?\.?$", "", part, count=1) for part in tag[1].split())
+    return " ".join(names.get(part.lower(), part) for part in parts)
+
+
+class _Notice:
+    """A notice as a vector over the vocabulary, with the words that must and must not stand in a match."""
+
+    def __init__(self, name: str, terms: list[str], number: dict[str, int], idf: np.ndarray):
+        self.name, self.length = name, len(terms)
+        self.weights = np.bincount([number[t] for t in terms], minlength=len(idf)) * idf
+        self.weights /= np.linalg.norm(self.weights)
+        self.needed = sorted({number[t] for t in terms if t in TELLING or t.isdigit()})
+        self.barred = np.zeros(len(idf), np.int64)
+        self.barred[[number[t] for t in TELLING.difference(terms)]] = 1
 
 
 class NoticeFinder:
-    """Finds the template that is closest to any line of a text.
+    """Finds the notice that a text holds.
 
     ``idf`` weighs the terms of all templates, other terms weigh ``rare``.
     """
 
     def __init__(self, templates: dict[str, list[str]], idf: dict[str, float], rare: float, least: float):
-        self.idf, self.rare, self.least = idf, rare, least
-        self.vectors, anchors = [], set()
-        for name, notices in sorted(templates.items()):
-            for notice in notices:
-                vector = {t: n * idf.get(t, rare) for t, n in Counter(TERM.findall(notice.lower())).items()}
-                norm = math.sqrt(sum(w * w for w in vector.values()))
-                self.vectors.append((name, {t: w / norm for t, w in vector.items()}))
-                # A line without the heaviest terms can't reach the least cosine with what remains.
-                rest = 1.0
-                for term, weight in sorted(self.vectors[-1][1].items(), key=lambda x: (-x[1], x[0])):
-                    if rest < least * least:
-                        break
-                    anchors.add(term)
-                    rest -= weight * weight
-        # Of the anchors that hold another one, the shorter is enough to look for.
-        self.anchors = [a for a in sorted(anchors) if not any(b != a and b in a for b in anchors)]
+        notices = [(name, TERM.findall(notice.lower())) for name, notices in sorted(templates.items()) for notice in notices]
+        vocabulary = sorted(TELLING.union(*(terms for _, terms in notices)))
+        self.least, self.number = least, {t: i for i, t in enumerate(vocabulary)}
+        self.idf = np.array([idf.get(t, rare) for t in vocabulary] + [rare])  # the last place is for all other terms
+        self.notices = [_Notice(name, terms, self.number, self.idf) for name, terms in notices]
+        self.squares = np.array([n.weights**2 for n in self.notices]).reshape(-1, len(self.idf))
+        self.names = {name.lower(): name for name in templates}
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """Licence and cosine of the closest notice; null and 0 if none reaches the least cosine."""
-        found: tuple[str | None, float] = (None, 0.0)
+        """Licence and cosine of a text's notice; null and 0 if none reaches the least cosine.
+
+        A licence tag decides. Else the first notice counts, as licence texts name other
+        licences further down; of notices that overlap, the longest.
+        """
         lowered = (text or "").lower()
-        anchors = [a for a in self.anchors if a in lowered]
-        if not anchors:
-            return found
-        for line in {line for line in lowered.split("\n") if any(a in line for a in anchors)}:
-            vector = {t: n * self.idf.get(t, self.rare) for t, n in Counter(TERM.findall(line)).items()}
-            norm = math.sqrt(sum(w * w for w in vector.values()))
-            for name, template in self.vectors:
-                cosine = sum(w * vector.get(t, 0.0) for t, w in template.items()) / norm if norm else 0.0
-                if cosine >= self.least and (cosine, found[0] or "") > (found[1], name):
-                    found = name, min(cosine, 1.0)
-        return found
+        tagged = _tagged(text, self.names) if "spdx-license-identifier:" in lowered else None
+        if tagged:
+            return tagged, 1.0
+        terms = TERM.findall(lowered)
+        ids = np.fromiter(map(self.number.get, terms, repeat(len(self.number))), np.int64, len(terms))
+        present = np.zeros(len(self.idf))
+        present[ids] = 1
+        # No stretch has a higher cosine than the notice's own terms that the text holds.
+        possible = np.flatnonzero(self.squares @ present >= self.least**2 - 1e-9)
+        found = [m for m in (self._match(self.notices[i], ids) for i in possible if present[self.notices[i].needed].all()) if m]
+        if not found:
+            return None, 0.0
+        end = min(found)[1]
+        _, _, cosine, name = max((m for m in found if m[0] < end), key=lambda m: (m[1] - m[0], m[2], m[3]))
+        return name, cosine
+
+    def _match(self, notice: _Notice, ids: np.ndarray) -> tuple[int, int, float, str] | None:
+        """(start, end, cosine, licence) of the stretch closest to a notice, if it is close enough."""
+        width = min(notice.length, len(ids))
+
+        def sums(values: np.ndarray) -> np.ndarray:
+            total = np.concatenate([[0], np.cumsum(values)])
+            return total[width:] - total[:-width]
+
+        fits = sums(notice.barred[ids]) == 0
+        for term in notice.needed:
+            fits &= sums(ids == term) > 0
+        # Repeated terms only lengthen a stretch's vector, so this is never below its cosine.
+        weights, squares = notice.weights * self.idf, self.idf**2
+        fits &= sums(weights[ids]) >= (self.least - 1e-6) * np.sqrt(sums(squares[ids]))
+        starts, best = np.flatnonzero(fits), None
+        for at in range(0, len(starts), 1024):
+            block = starts[at : at + 1024]
+            cells = ids[block[:, None] + np.arange(width)] + len(self.idf) * np.arange(len(block))[:, None]
+            counts = np.bincount(cells.ravel(), minlength=len(block) * len(self.idf)).reshape(len(block), -1)
+            powers = counts**2
+            powers[:, -1] = counts[:, -1]  # terms that no notice has are taken as different ones
+            cosine = counts @ weights / np.sqrt(powers @ squares)
+            top = int(cosine.argmax())
+            if cosine[top] >= self.least and (best is None or cosine[top] > best[2] + 1e-9):
+                best = int(block[top]), int(block[top]) + width, min(float(cosine[top]), 1.0), notice.name
+        return best
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, list[str]] | None = None, least_cosine: float = 0.75, carried: tuple[str, ...] = ()) -> DataFrame:
     """(path, license, cosine, granted_by) for every row of ``files``, after the columns ``carried`` along.
 
-    ``granted_by`` is the file's own path for a notice in its text (each line of the whole
+    ``granted_by`` is the file's own path for a notice or licence tag in its text (the whole
     text is compared), or the directory whose licence file it inherits from; a file with
     neither has nulls. If a directory's licence files differ, the closest match counts,
     ties by name. Terms are weighed by how many files hold them. Paths are separated by
     ``/``; a null path has no directory. Repeated rows are returned as often as they come.
     """
     templates = TEMPLATES if templates is None else templates
-    vocabulary = sorted({t for notices in templates.values() for notice in notices for t in TERM.findall(notice.lower())})
+    vocabulary = sorted({t for notices in templates.values() for notice in notices for t in TERM.findall(notice.lower())} | TELLING)
     rows = files.select(*carried, F.col(path).alias("path"), F.col(text).alias("text"))
 
     # The vocabulary is that of the templates, so its counts fit the driver whatever the number of files.
