@@ -4,8 +4,9 @@ import re
 import numpy as np
 import xxhash
 
+from tradelake.llm import simhash
 from tradelake.llm.components import connected_components
-from tradelake.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, tree_links
+from tradelake.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups, tree_links
 
 
 def _plain_fingerprint(text, width):
@@ -61,6 +62,27 @@ def test_tree_joins_what_all_pairs_join():
         assert min(seen) == expected[point]
 
 
+def test_one_shard_with_many_clusters_is_divided(spark, monkeypatch):
+    rng = random.Random(4)
+    points = set()
+    for _ in range(12):
+        centre = rng.getrandbits(42) << 22  # the low bits agree, so all share a shard
+        points |= {centre ^ (1 << rng.randint(22, 63)) ^ (1 << rng.randint(22, 63)) for _ in range(40)}
+    points = sorted(points)
+    leaves = []
+    flood = simhash._flood
+    monkeypatch.setattr(simhash, "_flood", lambda own, bits: leaves.append(len(own)) or flood(own, bits))
+    tree_links(np.array(points, np.uint64), 4)
+    assert sum(n * n for n in leaves) < len(points) ** 2 / 4
+    monkeypatch.undo()
+
+    rows = [(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(points)]
+    links = fingerprint_links(spark.createDataFrame(rows, "simhash long, doc long"))
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    expected = _components(range(len(points)), lambda a, b: (points[a] ^ points[b]).bit_count() <= 4)
+    assert {i: got.get(i, i) for i in expected} == expected
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(300, 299), (299, 301), (301, 300), (5, 5), (None, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -27,7 +27,7 @@ from tradelake.llm.columns import stored, with_text_columns
 from tradelake.llm.components import connected_components
 
 #: Points of a tree leaf, within which distances are computed directly.
-LEAF = 512
+LEAF = 32
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -62,17 +62,29 @@ def _distance(points: np.ndarray, to) -> np.ndarray:
     return np.bitwise_count(points ^ to)
 
 
+def _pairs_left(points: np.ndarray, centre: np.uint64, max_bits: int) -> tuple[int, int, np.uint64]:
+    """(pairs, radius, centre) of the division around a centre that leaves the fewest pairs to compare."""
+    upto = np.cumsum(np.bincount(_distance(points, centre), minlength=65 + max_bits))
+    pairs = upto[max_bits:] ** 2 + (len(points) - upto[:65]) ** 2
+    radius = int(pairs.argmin())
+    return int(pairs[radius]), radius, centre
+
+
 def tree_links(points: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Links between distinct fingerprints that join the same points as all pairs within ``max_bits`` do."""
+    """Links between distinct fingerprints that join the same points as all pairs within ``max_bits`` do.
+
+    The points are divided by their distance from one of them; of a few such centres and
+    all radii, those are taken that leave the fewest pairs. Points up to ``max_bits`` beyond the radius go to both sides, so no
+    pair is lost. Where none saves a tenth of the pairs, they are compared directly.
+    """
     links, todo = [], [points]
     while todo:
         points = todo.pop()
         if len(points) > LEAF:
-            away = _distance(points, points[0])
-            radius = int(np.median(away))
-            inside, outside = points[away <= radius + max_bits], points[away > radius]
-            if max(len(inside), len(outside)) < 0.95 * len(points):
-                todo += [inside, outside]
+            left, radius, centre = min(_pairs_left(points, centre, max_bits) for centre in points[:: len(points) // 6])
+            if left < 0.9 * len(points) ** 2:
+                away = _distance(points, centre)
+                todo += [points[away <= radius + max_bits], points[away > radius]]
                 continue
         links += _flood(points, max_bits)
     return links
