@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,26 +61,38 @@ def pack(lengths: np.ndarray, sizes: list[int], overhead: int) -> tuple[np.ndarr
     """Bin and offset of every length, and the size of every bin.
 
     Longest first, each piece goes to the open bin with the least room that holds it.
-    If none does, a bin opens in the size with the least cost per word it can still
-    hope to hold, where a bin costs its size plus ``overhead``. At the end every bin
-    shrinks to the smallest permitted size that holds its contents.
+    If none does, each permitted size is filled on trial with the longest of the
+    remaining pieces that fit, and a bin opens in the size with the least cost per word,
+    where a bin costs the smallest size that holds its contents plus ``overhead``. At the
+    end every bin shrinks to that size.
     """
     sizes = sorted(sizes)
+    order = np.argsort(-lengths, kind="stable").tolist()
+    longest = lengths[order].tolist()
+    # For every amount of room, where the pieces begin that fit into it.
+    fitting = np.searchsorted(-lengths[order], -np.arange(sizes[-1] + 1)).tolist()
+
+    def cost(at: int, size: int) -> float:
+        """Cost per word of a bin of this size that starts with the piece at a place in the order."""
+        room = size
+        while at < len(longest) and longest[at]:
+            room -= longest[at]
+            at = max(at + 1, fitting[room])
+        return (sizes[bisect_left(sizes, size - room)] + overhead) / max(1, size - room)
+
     tree, filled = CapacityTree(sizes[-1]), []
     bins, offsets, capacity = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), []
-    left = int(lengths.sum())
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[i])
+    for at, i in enumerate(order):
+        length = longest[at]
         fit = tree.take(length)
         if fit is None:
-            size = min((s for s in sizes if s >= length), key=lambda s: ((s + overhead) / max(1, min(s, left)), s))
+            size = min((s for s in sizes if s >= length), key=lambda s: (cost(at, s), s))
             fit = len(filled), size
             filled.append(0)
             capacity.append(size)
         number, room = fit
         bins[i], offsets[i] = number, filled[number]
         filled[number] += length
-        left -= length
         tree.add(number, room - length)
     return bins, offsets, np.array(sizes)[np.searchsorted(sizes, filled)] if filled else np.zeros(0, np.int64)
 

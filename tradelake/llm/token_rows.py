@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,10 @@ from tradelake.llm.packing import CapacityTree
 
 #: How text is split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters that are split at once: runs of white space much longer than this exceed the splitter's limits.
+PART = 200_000
+#: Up to the last space after a word. No token spans the two, so a cut there changes nothing.
+WHOLE_WORDS = re.compile(r".*\S(?= )", re.DOTALL)
 COLUMNS = "input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, pieces array<int>, n_tokens int"
 
 
@@ -24,6 +29,21 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text of any length.
+
+    They are those of the text as a whole, unless more than PART characters in a row
+    have no space after a word; such a run is cut, and decodes to the same text.
+    """
+    ids, at = [], 0
+    while len(text) - at > PART:
+        words = WHOLE_WORDS.match(text, at, at + PART)
+        end = words.end() if words else at + PART
+        ids += encoding.encode_ordinary(text[at:end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def pack_rows(lengths: list[int], width: int) -> list[list[int]]:
     """Members of each row by best-fit decreasing: longest first, to the row with the least room that holds it."""
     tree, rows = CapacityTree(width), []
@@ -87,7 +107,7 @@ def token_rows(
         for batch in batches:
             for row in range(batch.num_rows):
                 doc, value = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-                ids = np.array([*encoding.encode_ordinary(value or ""), end_id], "<u2")
+                ids = np.array([*encode(encoding, value or ""), end_id], "<u2")
                 pieces += [(doc, k, ids[at : at + width]) for k, at in enumerate(range(0, len(ids), width))]
                 held += len(ids)
                 if held >= window_tokens:
