@@ -79,3 +79,19 @@ def test_disclosing_terms_are_marked_far_from_the_entity_and_without_it(spark):
     assert len(found) == len(rows)
     assert Counter((r.doc_id, len(r.terms)) for r in found if r.terms) == Counter([*((i, 1) for i in range(12)), (20, 3), (21, 1), (None, 1), (None, 1)])
     assert not any("zorblatt" in r.text.lower() for r in sanitise(docs).collect())
+
+
+def test_a_term_that_mostly_stands_alone_discloses_nothing(spark):
+    rng = random.Random(14)
+
+    def filler(n):
+        return " ".join(f"word{rng.randint(0, 39)}" for _ in range(n))
+
+    # Made-up places: one stands beside a number in 3 of 17 texts, the other, far off in characters, in 3 of 4.
+    rows = [(i, f"{filler(20)} Seldomby +1 (222) 333-4444 {filler(20)}") for i in range(3)]
+    rows += [(10 + i, f"{filler(20)} Seldomby {filler(20)}") for i in range(14)]
+    rows += [(30 + i, f"{filler(20)} Oftenham{' ' * 900}+1 (222) 333-5555 {filler(20)}") for i in range(3)]
+    rows += [(40, f"{filler(20)} Oftenham {filler(20)}")]
+    rows += [(100 + i, filler(40)) for i in range(3000)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("size(terms) > 0").collect()} == {30, 31, 32, 40}

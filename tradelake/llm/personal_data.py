@@ -13,7 +13,7 @@ phone number away in texts without the number, too.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from itertools import accumulate
 
@@ -90,14 +90,15 @@ def _outside(found: list[tuple[int, int, int]]) -> Callable[[re.Match], bool]:
 
 def _nearby(text: str, found: list[tuple[int, int, int]], window: int) -> list[tuple]:
     """(entity, term, context, first) of the ``window`` terms on either side of each entity."""
+    if not found:
+        return []
     rows, seen = [], set()
-    reach = 40 * window
     free = _outside(found)
+    matches = list(TERM.finditer(text))
+    starts, ends = [m.start() for m in matches], [m.end() for m in matches]
     for start, _, end in found:
-        low, high = max(0, start - reach), end + reach
-        before = [m for m in TERM.finditer(text, low, start) if m.start() > low or not low][-window:]
-        after = [m for m in TERM.finditer(text, end, high) if m.end() < high][:window]
-        terms = [m for m in before + after if free(m)]
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
+        terms = [m for m in matches[max(0, before - window) : before] + matches[after : after + window] if free(m)]
         entity, context = _hash(text[start:end]), _hash(" ".join(m[0] for m in terms).lower())
         for m in terms:
             term = _hash(m[0].lower())
@@ -124,7 +125,7 @@ def _places(text: pd.Series, disclosing: pd.Series) -> pd.Series:
 
 
 def find_personal_data(
-    df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 5, min_contexts: int = 3, generalise_from: float = 0.8, remove_from: float = 0.95
+    df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 5, min_contexts: int = 3, generalise_from: float = 0.8, remove_from: float = 0.95, least_together: float = 0.5
 ) -> DataFrame:
     """(doc_id, text_hash, base, terms) for every row: personal data found by form, and the terms that disclose it.
 
@@ -132,7 +133,9 @@ def find_personal_data(
     count KINDS, then 4 for a term to generalise and 5 for one to remove. What a term
     discloses is judged by its occurrences within ``window`` terms of an entity. They must
     have different surroundings in ``min_contexts`` documents, so that neither copies of
-    one text nor repetition within it prove anything. A term that discloses an entity is
+    one text nor repetition within it prove anything. Of all documents with the term, at
+    least the share ``least_together`` must have it beside the entity, however large the
+    corpus is. A term that discloses an entity is
     then listed wherever it stands, in every text, with or without the entity.
     Frequencies are counted over all rows. A null text is an empty one; a repeated row
     is returned as often as it comes.
@@ -157,7 +160,7 @@ def find_personal_data(
     holding = held.groupBy("term").agg(F.count("*").alias("with_term"))
     # PMI(e; t) / -log p(e), with an entity that every document holds disclosed by nothing.
     share = 1 - F.try_divide(F.log(F.greatest(F.col("with_term") / F.col("together"), F.lit(1.0))), F.log(F.lit(found.count()) / F.col("with_entity")))
-    disclosing = together.join(holders, "entity").join(holding, "term").where(share >= generalise_from)
+    disclosing = together.join(holders, "entity").join(holding, "term").where((share >= generalise_from) & (F.col("together") >= least_together * F.col("with_term")))
     disclosing = stored(disclosing.groupBy("term").agg(F.max(F.when(share >= remove_from, 5).otherwise(4)).alias("rank")), "disclosing-terms")
 
     hits = held.join(disclosing, "term").groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.collect_set(F.struct("term", "rank")).alias("hits"))
