@@ -122,8 +122,12 @@ class _WordCosts:
         return sums[ends[1:]] - sums[ends[:-1]]
 
     def _parse(self, words: list[str]) -> np.ndarray:
-        encoded = [f" {word} ".encode() for word in words]
+        # Fractions and raised digits count as word characters, but they are no letters.
+        spelled = (word if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).strip() for word in words)
+        encoded = [f" {word} ".encode() if word else b"" for word in spelled]
         pieces = [(i, e[at : at + PIECE]) for i, e in enumerate(encoded) for at in range(0, len(e), PIECE)]
+        if not pieces:
+            return np.zeros((len(words), len(self.counters)), np.int64)
         pieces.sort(key=lambda p: -len(p[1]))
         lengths = np.array([len(p) for _, p in pieces])
         columns = np.array([p for _, p in pieces], f"S{lengths[0]}").view(np.uint8).reshape(len(pieces), -1)

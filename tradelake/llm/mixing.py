@@ -94,7 +94,7 @@ def mix_sources(
     # A source has shards by its own number of documents, so that a small one is a single shard.
     shards = F.greatest(F.lit(1), F.round(F.count("*") / SHARD_ROWS)).cast("long")
     sources = stored(docs.groupBy(F.col(source).alias("__source")).agg(shards.alias("__shards")), "sources")
-    place = F.xxhash64(F.lit(seed), F.col(doc_id), F.length(text))
+    place = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     rows = docs.withColumns({"size": word_count(text), "__place": place, "__of": F.col(source)})
     rows = rows.join(sources, F.col("__of").eqNullSafe(F.col("__source"))).withColumn("__shard", F.pmod("__place", "__shards"))
     rows = rows.withColumn("__cell", _cell(F.col("__source"), F.col("__shard")))
