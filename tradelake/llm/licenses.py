@@ -140,7 +140,7 @@ class NoticeFinder:
             return None, 0.0
         end = min(found)[1]
         _, _, cosine, name = max((m for m in found if m[0] < end), key=lambda m: (m[1] - m[0], m[2], m[3]))
-        return name, cosine
+        return name, round(cosine, 9)  # so that equal matches tie
 
     def _match(self, notice: _Notice, ids: np.ndarray) -> tuple[int, int, float, str] | None:
         """(start, end, cosine, licence) of the stretch closest to a notice, if it is close enough."""
