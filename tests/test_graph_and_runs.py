@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 
@@ -31,6 +32,24 @@ def test_levels_put_dependencies_first(spark):
     assert graph.unresolvable(five).count() == 0
 
 
+def test_random_graphs_are_ordered_as_by_hand(spark):
+    rng = random.Random(8)
+    for _ in range(3):
+        # Jobs depend on some of the jobs before them; a few of the last ones form a loop.
+        needs = {i: sorted(rng.sample(range(i), min(i, rng.choice([0, 1, 1, 3])))) for i in range(40)}
+        needs[36].append(38)
+        needs[38].append(36)
+        took = {f"j{i}": float(rng.randint(0, 9)) for i in range(0, 40, 2)}
+        want = {}
+        for i in range(40):
+            if i not in (36, 38) and all(p in want for p in needs[i]):
+                start = max((want[p][2] for p in needs[i]), default=0.0)
+                want[i] = (max((want[p][0] + 1 for p in needs[i]), default=0), start, start + took.get(f"j{i}", 0.0))
+        defined = nodes(spark, [(f"J{i}", "x", [f"j{p}" for p in ps]) for i, ps in needs.items()])
+        got = graph.schedule(defined, spark.createDataFrame(list(took.items()), "node string, seconds double"))
+        assert {int(r.node[1:]): (r.level, r.start, r.finish) for r in got.collect()} == want
+
+
 def test_cycles_and_what_hangs_below_them(spark):
     g = nodes(
         spark,

@@ -100,6 +100,18 @@ def test_merge_into_bucketed_snapshot_shuffles_only_the_batch(spark, tmp_path):
     assert len(got) == 51 and got["T1"] == 2 and got["T2"] == 3 and got["N"] == 1
 
 
+def test_commits_say_what_their_merge_changed(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "curated"))
+    initial = spark.createDataFrame([staged_row(f"T{i}", 2) for i in range(20)], STAGED).withColumn("updated_at", F.lit(NOW))
+    # One new trade, one newer, one equal and one older version; the second batch meets a stored snapshot.
+    for batch_id, version in (("b1", 3), ("b2", 4)):
+        rows = [staged_row(f"N-{batch_id}", 1), staged_row("T1", version), staged_row("T2", 2), staged_row("T3", 1)]
+        batch.publish(spark.createDataFrame(rows, STAGED), store, batch_id, NOW, initial=initial)
+    batch.publish(spark.createDataFrame([], STAGED), store, "empty", NOW)
+    got = {r["batch_id"]: (r["rows"], r["inserted"], r["updated"]) for r in store.history().collect()}
+    assert got == {"b1": (21, 1, 1), "b2": (22, 1, 1), "empty": (22, 0, 0)}
+
+
 def test_named_tables_and_target_key_uniqueness(spark, tmp_path):
     from tradelake.operators.refine import violations
 

@@ -239,18 +239,15 @@ def gold_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of bronze, silver, quarantine, gold and the merged curated table."""
-    ws = _ws(spark, data_dir)
-    merged = merge.merge_versioned(ws.curated(), ws.staged(), MERGE_TIME)
-    return reporting.layer_counts(
-        {
-            "bronze": ws.bronze(),
-            "silver": ws.silver(),
-            "quarantine": ws.rejected_rows(),
-            "gold": ws.gold(),
-            "curated": merged,
-        }
-    )
+    """Row counts of bronze, silver, quarantine, gold and the merged curated table of one batch run.
+
+    The first layers are counted as they are written; the merge reads the silver just stored.
+    """
+    ws = _ws(spark, data_dir)
+    lake = ws.lake_on_bronze("layers")
+    counts = batch.refine_and_load(spark, lake, BATCH_ID)
+    merged = merge.merge_versioned(ws.curated(), refine.conform(batch.read_silver(spark, lake)), MERGE_TIME)
+    return reporting.layer_counts({"bronze": ws.bronze(), **counts, "curated": merged})
 
 
 # Curated table.

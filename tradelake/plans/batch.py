@@ -23,11 +23,11 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.dates import as_instant, between_instants, day_bounds, utc_date
-from tradelake.operators.merge import merge_versioned, updates
+from tradelake.operators.merge import merge_versioned
 from tradelake.operators.reconcile import desk_summary, reconcile
 from tradelake.operators.refine import conform, latest, normalize, refine, violations
 from tradelake.operators.reporting import daily_rollup, notional_summaries, star_schema
@@ -255,7 +255,7 @@ def publish(
         sample = [tuple(r) for r in broken.limit(5).collect()]
         raise ContractViolation(f"batch {batch_id} breaks curated constraints, e.g. {sample}")
     write_table(staged.select(*CURATED_COLUMNS), _accepted_batch(store, batch_id))
-    return store.read(upsert_snapshot(store, staged, batch_id, now, initial, buckets, count=True))
+    return store.read(upsert_snapshot(store, staged, batch_id, now, initial, buckets))
 
 
 def _accepted_batch(store: SnapshotStore, batch_id: str) -> str:
@@ -270,7 +270,6 @@ def upsert_snapshot(
     initial: DataFrame | None = None,
     buckets: int | None = None,
     key: str = "trade_id",
-    count: bool = False,
 ):
     """Merge ``staged`` into the current snapshot (or ``initial``), write it bucketed on ``key``, commit it.
 
@@ -280,8 +279,8 @@ def upsert_snapshot(
     another shuffle. A store never gets fewer buckets than it has. Their number is
     at least the session's shuffle partitions: with fewer, Spark would shuffle the
     stored side too.
-    ``count`` adds to the commit how many rows the snapshot has and how many
-    the merge inserted and updated.
+    The commit says how many rows the snapshot has and how many the merge inserted
+    and updated; they are counted as they are written.
     """
     spark = staged.sparkSession
     current = store.current()
@@ -293,12 +292,15 @@ def upsert_snapshot(
     else:
         raise ValueError("no current curated snapshot and no initial table given")
     aligned = current is not None and current.bucket_by == key and current.buckets == buckets
-    written = store.write(merge_versioned(target, staged, as_instant(now)), batch_id, key, buckets, aligned)
-    facts = {}
-    if count:
-        rows = store.read(written).count()
-        facts = {"rows": rows, "inserted": rows - target.count(), "updated": updates(target, staged).count()}
-    return store.commit(batch_id, written.path, key, buckets, **facts)
+    merged = merge_versioned(target, staged, as_instant(now), outcome=True)
+    if not aligned:
+        merged = merged.repartition(buckets, key)
+    # Counted after the last shuffle, where a task that is run again counts once.
+    counted = Observation()
+    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated")]
+    merged = merged.observe(counted, F.count("*").alias("rows"), *outcomes).drop("outcome")
+    written = store.write(merged, batch_id, key, buckets, aligned=True)
+    return store.commit(batch_id, written.path, key, buckets, **counted.get)
 
 
 def withdraw(store: SnapshotStore, batch_id: str, now: dt.datetime | str, initial: DataFrame) -> DataFrame:
