@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.language import identify_language, learn_languages
@@ -46,7 +46,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the spans found by form, and all spans."""
     found = find_personal_data(_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+
+    def found_as(rank: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [found_as(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS)]
     spans = span_text(F.array_sort(F.concat("base", "terms")))
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), spans.alias("spans"))
 
