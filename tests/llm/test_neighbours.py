@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tradelake.llm import neighbours
-from tradelake.llm.neighbours import cut_cells, near_vectors
+from tradelake.llm.neighbours import cut_cells, entry_points, near_vectors
 
 
 def _brute(queries, rows, k):
@@ -57,3 +57,22 @@ def test_recall_against_brute_force(spark, monkeypatch, shard_values):
     table = _table(spark, rows)
     got = near_vectors(table.where("vec_id % 50 = 0"), table, "vec_id", "v").collect()
     assert len(got) == 60 * 5 and _recall(got, _brute(rows[::50], rows, 5)) >= 0.9
+
+
+def test_vectors_far_from_zero_and_groups_that_follow_the_ids_are_found(spark):
+    rng = np.random.default_rng(3)
+    shifted = rng.normal(size=(1500, 16)) + 40 * rng.normal(size=16)
+    # Groups of near copies, each in every twentieth row: no link leads from one to another.
+    grouped = rng.normal(size=(20, 16))[np.arange(1500) % 20] + 0.0005 * rng.normal(size=(1500, 16))
+    for vectors in (shifted, grouped):
+        rows = list(enumerate(vectors))
+        table = _table(spark, rows)
+        got = near_vectors(table.where("vec_id % 25 = 0"), table, "vec_id", "v").collect()
+        best = _brute(rows[::25], rows, 5)
+        hits = sum(f["vec_id"] in {r for _, r in best[f["query_id"]]} for f in got)
+        assert len(got) == 60 * 5 and hits >= 0.95 * len(got)
+
+
+def test_every_node_can_be_reached_from_an_entry_point():
+    links = np.arange(1000)[:, None] // 5 * 5 + np.arange(5)  # 200 groups of five
+    assert len(np.unique(entry_points(links) // 5)) == 200

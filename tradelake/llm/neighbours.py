@@ -29,20 +29,34 @@ LINKS, MEETING = 32, 8
 SETTLED, ROUNDS = 0.02, 2
 #: Nodes that a walk keeps in view, and how many of them it visits at once.
 VIEW, STRIDE = 256, 64
-#: Every so many nodes one is an entry point. A group of near copies is cut off from the rest only if it has more than LINKS members, so it holds one.
+#: At first one of so many nodes is an entry point. Groups of near copies that no link leads to get entry points of their own.
 ENTRY = 8
 #: Queries that walk through a shard in one task.
 QUERY_BLOCK = 1024
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _matrix(column: pa.ChunkedArray, kind=np.float64) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(kind)
 
 
+def _distances(products: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Squared distances from inner products and squared lengths."""
+    return np.abs(one + other - 2 * products).astype(np.float32)
+
+
+def _nearness(distances: np.ndarray) -> np.ndarray:
+    """Whole numbers of 31 bits that grow as distances shrink.
+
+    They are made of the bits of a float, which tell very small distances apart as well as
+    large ones. Vectors may all lie close together.
+    """
+    return 0x7FFFFFFF - distances.view(np.int32).astype(np.int64)
+
+
 def _keys(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """A score and a node in one number that sorts by score."""
     return (scores.astype(np.int64) << 32) + nodes
@@ -68,30 +82,30 @@ def cut_cells(vectors: np.ndarray, limit: int, seed: int) -> np.ndarray:
 
 
 def _number_nodes(table: pa.Table) -> pa.Table:
-    """Numbers, 8-bit codes and cells of the vectors of a shard."""
+    """Numbers, codes (of length 1, as floats) and cells of the vectors of a shard."""
     table = table.sort_by("id")
     vectors = _unit(_matrix(table["vector"]))
     cuts = CUTS if len(vectors) > CELL else 1
     cells = np.stack([cut_cells(vectors, CELL, seed) for seed in range(cuts)], axis=1)
-    codes = pa.array([code.tobytes() for code in np.rint(vectors * 127).astype(np.int8)], pa.binary())
+    codes = pa.array([code.tobytes() for code in vectors.astype(np.float32)], pa.binary())
     return pa.table([table["shard"], np.arange(len(vectors)), table["id"], table["vector"], codes, _lists(cells)], names=["shard", "node", "id", "vector", "code", "cells"])
 
 
 def _codes(column: pa.ChunkedArray) -> np.ndarray:
-    """Codes as floats; their products are whole numbers and exact."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    """Codes as doubles, whose products tell near vectors apart."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1).astype(np.float64)
 
 
 def _meet_in_cell(table: pa.Table) -> pa.Table:
     """The nearest others in the same cell."""
     codes, nodes = _codes(table["code"]), table["node"].to_numpy()
-    most = min(LINKS, len(nodes) - 1)
+    most, squares = min(LINKS, len(nodes) - 1), (codes**2).sum(axis=1)
     best = []
     for start in range(0, len(nodes), 512):
-        scores = codes[start : start + 512] @ codes.T
-        scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        near = np.argpartition(-scores, max(most - 1, 0), axis=1)[:, :most]
-        best.append(_keys(np.take_along_axis(scores, near, 1), nodes[near]))
+        far = _distances(codes[start : start + 512] @ codes.T, squares[start : start + 512, None], squares)
+        far[np.arange(len(far)), np.arange(start, start + len(far))] = np.inf
+        near = np.argpartition(far, max(most - 1, 0), axis=1)[:, :most]
+        best.append(_keys(_nearness(np.take_along_axis(far, near, 1)), nodes[near]))
     return pa.table([table["shard"], nodes, _lists(np.concatenate(best))], names=["shard", "node", "near"])
 
 
@@ -108,7 +122,8 @@ def _meet_at_nodes(table: pa.Table) -> pa.Table:
     rows[meeting, seat] = order
     codes, nodes, last = _codes(table["code"]), table["node"].to_numpy(), table["last"].to_numpy()
     here = codes[rows]
-    scores = here @ here.transpose(0, 2, 1)
+    squares = (here**2).sum(axis=2)
+    scores = _nearness(_distances(here @ here.transpose(0, 2, 1), squares[:, :, None], squares[:, None, :]))
     members = nodes[rows]
     news = (scores > last[rows][:, :, None]) & (rows[:, :, None] >= 0) & (rows[:, None, :] >= 0) & (members[:, :, None] != members[:, None, :])
     at, one, other = np.nonzero(news)
@@ -151,6 +166,21 @@ def _links_both_ways(near: pa.ChunkedArray) -> np.ndarray:
     return links
 
 
+def entry_points(links: np.ndarray) -> np.ndarray:
+    """Nodes from which all others can be reached: one of ENTRY at random, and more where no link leads."""
+    order = np.random.default_rng(0).permutation(len(links))
+    reached, entries = np.zeros(len(links), bool), []
+    while len(order):
+        ahead = order[::ENTRY]
+        entries.append(ahead)
+        while len(ahead):
+            reached[ahead] = True
+            met = np.unique(links[ahead])
+            ahead = met[~reached[met]]
+        order = order[~reached[order]]
+    return np.concatenate(entries)
+
+
 def _search_shard(k: int):
     names = ["query_id", "node_id", "score"]
 
@@ -161,11 +191,12 @@ def _search_shard(k: int):
         exact, ids = _matrix(shard["vector"]), shard["id"].to_numpy()
         queries, vectors, links = _matrix(asked["vector"]), _unit(exact), _links_both_ways(shard["near"])
         lengths = np.linalg.norm(exact, axis=1)
-        entries = np.arange(0, len(ids), ENTRY)
+        entries = entry_points(links)
+        ahead = vectors[entries]
         found = []
         for query_id, query, unit in zip(asked["id"].to_pylist(), queries, _unit(queries), strict=True):
-            start = entries[np.argsort(-(vectors[entries] @ unit), kind="stable")[:STRIDE]]
-            nodes = walk(unit, vectors, links, start)[: 2 * k]
+            start = entries[np.argsort(-(ahead @ unit), kind="stable")[:STRIDE]]
+            nodes = walk(unit, vectors, links, start)
             scores = exact[nodes] @ query / (lengths[nodes] * np.linalg.norm(query))
             best = np.lexsort((ids[nodes], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[nodes][best], scores[best]))
@@ -199,7 +230,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     lists = stored(_merged(lists), "neighbour-lists")
     total = lists.agg(F.sum(F.size("near"))).first()[0] or 0
     for _ in range(ROUNDS if total else 0):
-        # Scores of codes are whole numbers; a node with free places takes any.
+        # Scores are not negative; a node with free places takes any.
         last = F.when(F.size("near") < LINKS, F.lit(-(2**31))).otherwise(F.shiftright(F.element_at("near", -1), 32))
         guests = nodes.select("shard", "node", "code").join(lists.select("shard", "node", last.alias("last")), ["shard", "node"])
         links = lists.select("shard", "node", F.explode(F.slice("near", 1, MEETING)).alias("key"))
