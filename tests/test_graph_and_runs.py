@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from conftest import explained
 from tradelake.operators import graph, runs
 
 NODES = "name string, command string, depends_on array<string>"
@@ -163,3 +164,18 @@ def test_forecast_starts_a_job_when_its_last_dependency_finishes(spark):
     )
     got = {r[0]: tuple(r[1:]) for r in runs.forecast_completion(log, g).collect()}
     assert got == {"ingest": (0.0, 15.0), "prices": (0.0, 40.0), "load": (40.0, 45.0), "report": (45.0, 45.0)}
+
+
+def test_rounds_of_a_schedule_send_no_jobs_through_the_driver(spark, monkeypatch):
+    plans, persist = [], graph._persist_round
+
+    def noted(df):
+        done = persist(df)
+        if "met" in df.columns:
+            plans.append(explained(df))  # as it was run
+        return done
+
+    monkeypatch.setattr(graph, "_persist_round", noted)
+    nodes = spark.createDataFrame([("a", []), ("b", ["a"]), ("c", ["b", "a"])], "name string, depends_on array<string>")
+    assert {r["node"]: r["level"] for r in graph.schedule(nodes).collect()} == {"a": 0, "b": 1, "c": 2}
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
