@@ -172,6 +172,8 @@ def land_lines(lines: DataFrame, root: str) -> None:
 
     Each delivery, a (source_file, landed_at) pair, gets a folder of its own; a large one
     is written by several tasks, to a file each. ``root`` may be any folder that Spark writes.
+    The files are compressed, as plain text would be most of what a batch run writes. With LZ4
+    a file still stands for about three times its size, so that readers get tasks of fair size.
     """
     deliveries = lines.select(F.unix_micros("landed_at").alias("arrival"), F.col("source_file").alias("source"), F.col("line").alias("value"))
-    deliveries.hint("rebalance", "arrival", "source").write.mode("append").partitionBy("arrival", "source").text(root)
+    deliveries.hint("rebalance", "arrival", "source").write.mode("append").partitionBy("arrival", "source").text(root, compression="lz4")
