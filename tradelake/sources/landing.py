@@ -43,27 +43,30 @@ def _root_path(root: str) -> str:
 def relative_source(file_path: Column, root: str) -> Column:
     """Path of a file relative to ``root``, from a ``_metadata.file_path`` URI."""
     path = F.regexp_replace(file_path, _SCHEME, "")
-    path = F.when(
-        path.contains("%"),
-        F.url_decode(F.regexp_replace(path, r"\+", "%2B")),
-    ).otherwise(path)
+    path = F.when(path.contains("%"), _decoded(path)).otherwise(path)
     prefix = _root_path(root) + "/"
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-# Where a replay puts the lines of one delivery.
-_ARRIVAL_LAYOUT = r"/arrival=([0-9]+)/source=([^/]+)/[^/]+$"
-
-
 def _decoded(value: Column) -> Column:
     """URL decoding that leaves plus signs alone."""
-    return F.url_decode(F.regexp_replace(value, r"\+", "%2B"))
+    return F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+
+
+def _folder(file_path: Column, above: int, name: str) -> Column:
+    """What follows ``name=`` in the name of the folder ``above`` levels over a file, or NULL for another folder.
+
+    This is evaluated for every line, so the path is cut at its slashes instead of searched
+    with a pattern.
+    """
+    folder = F.substring_index(F.substring_index(file_path, "/", -1 - above), "/", 1)
+    return F.when(folder.startswith(f"{name}="), F.substring(folder, len(name) + 2, 1 << 30))
 
 
 # A JSON number given for a trade field. Its text is put in quotes before parsing: read as a
 # number it would lose digits. Text inside a string has its quotes escaped and never matches.
 _NUMBER_FIELD = (
-    r'"(' + "|".join(TRADE_FIELDS) + r')"[ \t\r]*:[ \t\r]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r]*[,}])'
+    r'"(?=[' + "".join(sorted({name[0] for name in TRADE_FIELDS})) + "])(" + "|".join(TRADE_FIELDS) + r')"[ \t\r]*:[ \t\r]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r]*[,}])'
 )
 
 # Only strict JSON is a trade.
@@ -82,7 +85,7 @@ def _one_value(line: Column) -> Column:
     item of a list and as the only field of an object: text after the value may end one of
     the two early, but not both.
     """
-    ends_at_first_brace = F.instr(line, "}") == F.length(F.regexp_replace(line, r"[ \t\r]+$", ""))
+    ends_at_first_brace = line.rlike(r"^[^}]*+\}[ \t\r]*+\z")
     listed = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     held = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
     return F.when(ends_at_first_brace, True).otherwise(F.coalesce(listed & held, F.lit(False)))
@@ -108,11 +111,11 @@ def _landed(raw: DataFrame, root: str, arrival_folders: bool) -> DataFrame:
     modified = F.col("_metadata.file_modification_time")
     if arrival_folders:
         uri = F.col("_metadata.file_path")
-        micros = F.regexp_extract(uri, _ARRIVAL_LAYOUT, 1)
+        micros, name = _folder(uri, 2, "arrival"), _folder(uri, 1, "source")
+        replayed = micros.rlike("^[0-9]+$") & (name != "")
         # The file URI escapes the partition value's own escapes once more, so decode twice.
-        name = _decoded(_decoded(F.regexp_extract(uri, _ARRIVAL_LAYOUT, 2)))
-        source = F.when(micros != "", name).otherwise(relative)
-        landed = F.when(micros != "", F.timestamp_micros(micros.cast("bigint"))).otherwise(modified)
+        source = F.when(replayed, _decoded(_decoded(name))).otherwise(relative)
+        landed = F.when(replayed, F.timestamp_micros(micros.cast("bigint"))).otherwise(modified)
     else:
         source, landed = relative, modified
     placed = raw.select("value", source.alias("source_file"), landed.alias("landed_at"))
